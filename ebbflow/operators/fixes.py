@@ -34,11 +34,21 @@ def drop_anonymous(df: DataFrame, column: str = "ad_id", study: Study = DEFAULT)
     return df.filter(~is_anonymous(column, study))
 
 
+def exact_mean(c: str, decimals: int = 6) -> Column:
+    """Mean of a coordinate rounded half away from zero to ``decimals`` places.
+
+    The sum is taken in decimal arithmetic, so the result does not depend on the
+    order in which partial sums meet, and a mean that lies exactly halfway
+    (such as the mean of ...25 and ...26) is rounded away from zero.
+    """
+    return F.round(F.avg(F.col(c).cast("decimal(24,12)")), decimals).cast("double")
+
+
 def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
     """One fix per upper-cased device and UTC tumbling window.
 
-    ``lon``/``lat`` are the mean of the non-null coordinates rounded half away from
-    zero to six places; ``activity`` counts pings with a non-null id (copies count
+    ``lon``/``lat`` are the exact mean of the non-null coordinates rounded half
+    away from zero to six places; ``activity`` counts pings with a non-null id (copies count
     twice); ``country`` and ``make`` are the smallest raw strings.  Rows without a
     timestamp are left out; a null device id forms its own group.  The aggregate
     is computed partially on the map side, so a device that sends a large share
@@ -49,8 +59,8 @@ def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
                      normalize_device_id("ad_id").alias("ad_id"),
                      "longitude", "latitude", "id", "country_code", "device_make"))
     fixes = keyed.groupBy("ts", "ad_id").agg(
-        F.round(F.avg("longitude"), 6).alias("lon"),
-        F.round(F.avg("latitude"), 6).alias("lat"),
+        exact_mean("longitude").alias("lon"),
+        exact_mean("latitude").alias("lat"),
         F.count("id").alias("activity"),
         F.min("country_code").alias("country"),
         F.min("device_make").alias("make"),
