@@ -55,9 +55,12 @@ def tract_geoid(tract, prefix: str, width: int = 6) -> Column:
 
 
 def format_mean_std(mean, std, decimals: int = 4) -> Column:
-    """Text ``mean (std)`` with both rounded half-even to ``decimals`` places."""
+    """Text ``mean (std)`` with both rounded half-even to ``decimals`` places.
+
+    A missing deviation (a group of one) is written ``nan``.
+    """
     return F.concat(F.bround(_c(mean), decimals).cast("string"), F.lit(" ("),
-                    F.bround(_c(std), decimals).cast("string"), F.lit(")"))
+                    F.coalesce(F.bround(_c(std), decimals).cast("string"), F.lit("nan")), F.lit(")"))
 
 
 def recode(c, mapping: dict, default=None) -> Column:
