@@ -3,7 +3,7 @@
 Places are typed by k-means on their smoothed hour profiles.  k-means numbers
 its clusters arbitrarily, so the caller maps cluster numbers to roles (0 work,
 1 home, 2 popular spot, 3 mixed); :func:`infer_roles` offers a mapping from the
-shape of the cluster centres.
+clock hours at which the places of each cluster are visited.
 """
 
 from __future__ import annotations
@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.arrays import ewma, max_normalize
 from ebbflow.functions.text import recode
-from ebbflow.operators.kmeans import fit_kmeans, partition_means
+from ebbflow.operators.kmeans import fit_kmeans
 
 WORK, HOME, POPULAR, MIXED = 0, 1, 2, 3
-# Hours that count as night and as the working day when inferring roles.
-NIGHT_HOURS = (0, 1, 2, 3, 4, 5, 20, 21, 22, 23)
-WORK_HOURS = (9, 10, 11, 12, 13, 14, 15, 16)
 
 
 def hour_profiles(places: DataFrame, span: float = 3.0) -> DataFrame:
@@ -36,34 +33,33 @@ def type_kmeans(profiles: DataFrame, k: int = 4, seed: int = 1987, restarts: int
     return fitted.select("ad_id", "labels", F.col("cluster").alias("kmeans"), "distance")
 
 
-def infer_roles(profiles: DataFrame, assigned: DataFrame) -> dict[int, int]:
-    """Map cluster numbers to roles from their centres (at most ``k`` rows reach the driver).
+def infer_roles(assigned: DataFrame, shares: DataFrame) -> dict[int, int]:
+    """Map cluster numbers to roles from the clock hours of their places.
 
-    Home is the centre with the largest night share, work the one with the
-    largest working-day share among the rest, mixed the flattest of the
-    remaining, popular spot the other.
+    ``shares`` holds per place ``night_share``, ``work_share`` and ``days`` (see
+    :func:`ebbflow.operators.places.clock_shares`).  Home is the cluster with the
+    largest mean night share, work the one with the largest weekday working-hours
+    share among the rest, popular spot the remaining one visited on the fewest
+    days, mixed the last.  Only one row per cluster reaches the driver.
     """
-    pts = profiles.join(assigned.select("ad_id", "labels", F.col("kmeans").alias("cluster")), ["ad_id", "labels"])
-    centres = {r["cluster"]: r["centre"] for r in partition_means(pts, "profile").collect()}
-    left = sorted(centres)
+    per = (assigned.join(shares, ["ad_id", "labels"])
+           .groupBy("kmeans").agg(F.avg("night_share").alias("night"), F.avg("work_share").alias("work"),
+                                  F.avg("days").alias("days"))).collect()
+    stats = {r["kmeans"]: r for r in per}
+    left = sorted(stats)
     roles: dict[int, int] = {}
 
-    def share(c, hours):
-        tot = sum(centres[c]) or 1.0
-        return sum(centres[c][h] for h in hours) / tot
-
     def pick(score):
-        best = max(left, key=lambda c: (score(c), -c))
+        best = max(left, key=lambda c: (score(stats[c]), -c))
         left.remove(best)
         return best
 
-    order = [(HOME, lambda c: share(c, NIGHT_HOURS)), (WORK, lambda c: share(c, WORK_HOURS)),
-             (MIXED, lambda c: -(max(centres[c]) / ((sum(centres[c]) / 24) or 1.0)))]
-    for role, score in order:
+    for role, score in ((HOME, lambda r: r["night"]), (WORK, lambda r: r["work"]),
+                        (POPULAR, lambda r: -r["days"])):
         if left:
             roles[pick(score)] = role
     for c in left:
-        roles[c] = POPULAR
+        roles[c] = MIXED
     return roles
 
 

@@ -130,6 +130,14 @@ def _hour_bins(hours_counts):
         lambda acc, s: acc + s["n"]))
 
 
+def number_clusters(labelled: DataFrame) -> DataFrame:
+    """``ad_id, cluster, labels``: clusters numbered 1..n per device by size, ties to the earliest."""
+    c = labelled.filter(F.col("cluster") >= 0).groupBy("ad_id", "cluster").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
+    w = Window.partitionBy("ad_id").orderBy(F.desc("_n"), "_first")
+    return c.select("ad_id", "cluster", F.row_number().over(w).cast("int").alias("labels"))
+
+
 def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
     """One row per non-noise cluster, numbered 1..n per device by size (ties: earliest first).
 
@@ -143,10 +151,8 @@ def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
         F.collect_list(F.struct("hour", "n")).alias("_hc"))
     clusters = pts.groupBy("ad_id", "cluster").agg(
         F.count(F.lit(1)).alias("size"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
-        F.array_sort(F.collect_set("date")).alias("dates_active"), F.min("ts").alias("_first"))
-    w = Window.partitionBy("ad_id").orderBy(F.desc("size"), "_first")
-    places = (clusters.join(hours, ["ad_id", "cluster"])
-              .withColumn("labels", F.row_number().over(w).cast("int"))
+        F.array_sort(F.collect_set("date")).alias("dates_active"))
+    places = (clusters.join(hours, ["ad_id", "cluster"]).join(number_clusters(labelled), ["ad_id", "cluster"])
               .select("ad_id", "labels", "lat", "lon", F.col("size").cast("int"), "dates_active",
                       _hour_bins(F.col("_hc")).alias("hours_active")))
     flat = (scaled.filter(F.col("sx").isNull() | F.col("sy").isNull()).select("ad_id").distinct()
@@ -155,3 +161,19 @@ def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
                     F.lit(None).cast("array<date>").alias("dates_active"),
                     F.lit(None).cast("array<bigint>").alias("hours_active")))
     return places.unionByName(flat)
+
+
+def clock_shares(labelled: DataFrame, scaled: DataFrame, night=(20, 7), work=(9, 17)) -> DataFrame:
+    """``ad_id, labels, night_share, work_share, days`` of each place from its fixes' clock hours.
+
+    Night is local ``night[0]``:00 to ``night[1]``:00; work is weekdays from
+    ``work[0]``:00 to ``work[1]``:00.
+    """
+    pts = labelled.filter(F.col("cluster") >= 0).join(scaled.select("ad_id", "ts", "date", "hour"), ["ad_id", "ts"])
+    h = F.col("hour")
+    is_night = (h >= night[0]) | (h < night[1])
+    is_work = (F.weekday("date") < 5) & (h >= work[0]) & (h < work[1])
+    shares = pts.groupBy("ad_id", "cluster").agg(
+        F.avg(is_night.cast("double")).alias("night_share"), F.avg(is_work.cast("double")).alias("work_share"),
+        F.count_distinct("date").alias("days"))
+    return shares.join(number_clusters(labelled), ["ad_id", "cluster"]).drop("cluster")

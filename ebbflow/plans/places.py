@@ -73,7 +73,7 @@ class PlacesRun(Run):
 
     @cached_property
     def roles(self) -> dict[int, int]:
-        return self._roles or place_types.infer_roles(self.profiles, self.kmeans)
+        return self._roles or place_types.infer_roles(self.kmeans, places.clock_shares(self.labelled, self.scaled))
 
     @cached_property
     def typed(self) -> DataFrame:
