@@ -7,6 +7,7 @@ most once per run.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,7 +157,7 @@ def resident_panel_wide(spark: SparkSession, data_dir: str, study: Study = DEFAU
     from ebbflow.sources.csv_io import read_csv_table, write_csv
     r = ResilienceRun(spark, data_dir, study, "resident_panel_wide")
     s0, s1 = study.series
-    labels = [str(s0 + __import__("datetime").timedelta(days=i)) for i in range((s1 - s0).days + 1)]
+    labels = [str(s0 + dt.timedelta(days=i)) for i in range((s1 - s0).days + 1)]
     wide = to_wide(r.panel, ["cell_id", "baseline", "avg"], "date", "residents", labels)
     path = r.path("panel_wide")
     write_csv(wide, path, files=1, header=True)
