@@ -7,7 +7,7 @@ test tails, a few numbers per feature, are evaluated in Python.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,12 +87,12 @@ def _group_moments(df: DataFrame, group: str, features) -> DataFrame:
 
 def _anova_table(df: DataFrame, group: str, features) -> DataFrame:
     g = _group_moments(df, group, features)
-    w = Window.partitionBy("feature")
-    g = g.withColumn("N", F.sum("n").over(w)).withColumn("grand", F.sum(F.col("n") * F.col("mean")).over(w) / F.col("N"))
-    return g.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("g"), F.first("N").alias("N"),
-        F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb"),
-        F.sum("ss").alias("ssw"))
+    tot = g.groupBy("feature").agg(F.sum("n").alias("n_all"), F.count(F.lit(1)).alias("g"),
+                                   (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
+                                   F.sum("ss").alias("ssw"))
+    between = g.join(tot, "feature").groupBy("feature").agg(
+        F.sum(F.col("n") * F.pow(F.col("mean") - F.col("grand"), 2)).alias("ssb"))
+    return tot.join(between, "feature").select("feature", "g", "n_all", "ssb", "ssw")
 
 
 def anova(df: DataFrame, group: str, features) -> DataFrame:
@@ -105,7 +105,7 @@ def anova(df: DataFrame, group: str, features) -> DataFrame:
                           for a, b, c in zip(f, d1, d2)], dtype="float64")
 
     t = _anova_table(df, group, features)
-    d1, d2 = F.col("g") - 1, F.col("N") - F.col("g")
+    d1, d2 = F.col("g") - 1, F.col("n_all") - F.col("g")
     f = F.when((F.col("ssw") > 0) & (d1 > 0) & (d2 > 0),
                (F.col("ssb") / d1) / (F.col("ssw") / d2))
     t = t.withColumn("_f", f).withColumn("_p", ftail(F.col("_f"), d1.cast("double"), d2.cast("double")))
@@ -134,8 +134,8 @@ def tukey_hsd(df: DataFrame, group: str, features, alpha: float = 0.05) -> DataF
 
     g = _group_moments(df, group, features)
     t = _anova_table(df, group, features).select(
-        "feature", "g", (F.col("N") - F.col("g")).alias("dfw"),
-        (F.col("ssw") / (F.col("N") - F.col("g"))).alias("mse"))
+        "feature", "g", (F.col("n_all") - F.col("g")).alias("dfw"),
+        (F.col("ssw") / (F.col("n_all") - F.col("g"))).alias("mse"))
     a, b = g.alias("a"), g.alias("b")
     pairs = (a.join(b, (F.col("a.feature") == F.col("b.feature")) & (F.col(f"a.{group}") < F.col(f"b.{group}")))
              .select(F.col("a.feature").alias("feature"), F.col(f"a.{group}").alias("group1"),

@@ -65,6 +65,71 @@ def _nearest_fn(bc):
     return nearest
 
 
+_MERGE_SCHEMA = T.StructType([
+    T.StructField("node", T.LongType()), T.StructField("left", T.LongType()),
+    T.StructField("right", T.LongType()), T.StructField("height", T.DoubleType()),
+    T.StructField("size", T.LongType()), T.StructField("round", T.IntegerType()),
+])
+
+
+def greedy_merges(ids: np.ndarray, sizes: np.ndarray, centres: np.ndarray, next_id: int):
+    """Ward merges of a small cluster set, closest pair first (ties: smaller id pair).
+
+    Returns ``(node, left, right, height, size)`` tuples in merge order.  Slots of
+    merged clusters are reused, so the distance matrix stays ``m x m``.
+    """
+    m = len(ids)
+    node = np.asarray(ids, dtype=np.int64).copy()
+    size = np.asarray(sizes, dtype=float).copy()
+    cen = np.asarray(centres, dtype=float).copy()
+    alive = np.ones(m, dtype=bool)
+
+    def row(i):
+        d2 = ((cen - cen[i]) ** 2).sum(axis=1)
+        w = 2.0 * size * size[i] / (size + size[i])
+        d = np.sqrt(w * d2)
+        d[~alive] = np.inf
+        d[i] = np.inf
+        return d
+
+    dist = np.full((m, m), np.inf)
+    for i in range(m):
+        dist[i] = row(i)
+    out = []
+    for _ in range(m - 1):
+        h = dist.min()
+        cand = np.argwhere(dist == h)
+        pairs = sorted((min(node[a], node[b]), max(node[a], node[b]), a, b) for a, b in cand)
+        _, _, a, b = pairs[0]
+        na, nb = size[a], size[b]
+        out.append((next_id, int(min(node[a], node[b])), int(max(node[a], node[b])), float(h), int(na + nb)))
+        cen[a] = (cen[a] * na + cen[b] * nb) / (na + nb)
+        size[a] = na + nb
+        node[a] = next_id
+        next_id += 1
+        alive[b] = False
+        dist[b, :] = np.inf
+        dist[:, b] = np.inf
+        r = row(a)
+        dist[a, :] = r
+        dist[:, a] = r
+    return out
+
+
+def _finish_fn(next_id: int, rnd: int):
+    def finish(batches):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if len(pdf) < 2:
+            return
+        pdf = pdf.sort_values("id")
+        merges = greedy_merges(pdf["id"].to_numpy(), pdf["size"].to_numpy(),
+                               np.stack(pdf["centre"].to_numpy()), next_id)
+        yield pd.DataFrame({"node": [m[0] for m in merges], "left": [m[1] for m in merges],
+                            "right": [m[2] for m in merges], "height": [m[3] for m in merges],
+                            "size": [m[4] for m in merges], "round": [rnd] * len(merges)})
+    return finish
+
+
 def _round_paths(folder: str):
     rounds = []
     if os.path.isdir(folder):
@@ -74,12 +139,14 @@ def _round_paths(folder: str):
     return sorted(rounds)
 
 
-def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str) -> DataFrame:
+def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below: int = 256) -> DataFrame:
     """Merge table of the Ward tree of ``leaves`` (``id long`` 0..n-1, ``vec array<double>``).
 
     Returns ``step, left, right, height, size``: merge ``s`` creates node ``n+s``;
     merges are numbered by height (children before parents), ``left`` is the
-    smaller node id.  Initial sizes may be given in a ``size`` column.
+    smaller node id.  Initial sizes may be given in a ``size`` column.  Once at
+    most ``local_below`` clusters remain, the rest of the tree is built in one
+    task (that many centres are a few megabytes at most).
     """
     if "size" not in leaves.columns:
         leaves = leaves.withColumn("size", F.lit(1).cast("long"))
@@ -99,6 +166,13 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str) -> DataFrame:
     sc = spark.sparkContext
     remaining = clusters.count()
     while remaining > 1:
+        if remaining <= local_below:
+            out = os.path.join(folder, f"round={r}")
+            (clusters.coalesce(1).mapInPandas(_finish_fn(next_id, r), _MERGE_SCHEMA)
+             .write.mode("overwrite").parquet(os.path.join(out, "merges")))
+            with open(os.path.join(out, "_DONE"), "w") as fh:
+                fh.write(str(next_id + remaining - 1))
+            break
         pdf = clusters.toPandas().sort_values("id")
         ids = pdf["id"].to_numpy()
         bc = sc.broadcast((ids, pdf["size"].to_numpy().astype(float),
