@@ -13,10 +13,13 @@ def _c(c) -> Column:
 
 
 def in_box(lon, lat, box: Box) -> Column:
-    """True when (lon, lat) lies in the box, bounds included; null positions give false."""
+    """True when (lon, lat) lies in the box, bounds included; null for a null position.
+
+    Kept as plain range comparisons so that, in a filter, they reach the Parquet
+    scan as pushed filters (a null position fails a filter like false).
+    """
     lon, lat = _c(lon), _c(lat)
-    inside = lon.between(box.lon_min, box.lon_max) & lat.between(box.lat_min, box.lat_max)
-    return F.coalesce(inside, F.lit(False))
+    return lon.between(box.lon_min, box.lon_max) & lat.between(box.lat_min, box.lat_max)
 
 
 def round_even(x, decimals: int = 2) -> Column:

@@ -16,11 +16,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def neighbour_lists(x: np.ndarray, eps: float) -> list[np.ndarray]:
-    """For each point, the sorted indices of the points within ``eps`` (itself included)."""
+def neighbour_graph(x: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbour lists in compressed form ``(indptr, indices)``; each list is sorted and holds the point."""
     n = len(x)
     if n == 0:
-        return []
+        return np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
     cells = np.floor(x / eps).astype(np.int64)
     cells -= cells.min(axis=0)
     dims = cells.max(axis=0) + 3
@@ -32,19 +32,23 @@ def neighbour_lists(x: np.ndarray, eps: float) -> list[np.ndarray]:
     where = {int(k): (int(s), int(e)) for k, s, e in zip(uniq, start, end)}
     offsets = [(dx * dims[1] + dy) * dims[2] + dz
                for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    found: list[list[np.ndarray]] = [[] for _ in range(n)]
+    src, dst = [], []
     eps2 = eps * eps
     for k, (s, e) in where.items():
         mine = order[s:e]
-        others = [order[slice(*where[k + o])] for o in offsets if (k + o) in where]
-        cand = np.concatenate(others)
+        cand = np.concatenate([order[slice(*where[k + o])] for o in offsets if (k + o) in where])
         for lo in range(0, len(mine), 512):
             rows = mine[lo:lo + 512]
             d2 = ((x[rows, None, :] - x[None, cand, :]) ** 2).sum(axis=2)
-            hit = d2 <= eps2
-            for r, h in zip(rows, hit):
-                found[r].append(cand[h])
-    return [np.sort(np.concatenate(f)) if f else np.array([i]) for i, f in enumerate(found)]
+            r, c = np.nonzero(d2 <= eps2)
+            src.append(rows[r])
+            dst.append(cand[c])
+    src = np.concatenate(src)
+    dst = np.concatenate(dst)
+    by = np.lexsort((dst, src))
+    indptr = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(np.bincount(src, minlength=n), out=indptr[1:])
+    return indptr, dst[by]
 
 
 def dbscan(x: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
@@ -57,8 +61,8 @@ def dbscan(x: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
     labels = np.full(n, -1, dtype=np.int64)
     if n == 0:
         return labels
-    nbrs = neighbour_lists(x, eps)
-    core = np.array([len(v) >= min_samples for v in nbrs])
+    indptr, indices = neighbour_graph(x, eps)
+    core = np.diff(indptr) >= min_samples
     c = 0
     for i in range(n):
         if not core[i] or labels[i] != -1:
@@ -66,13 +70,13 @@ def dbscan(x: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
         labels[i] = c
         frontier = np.array([i])
         while len(frontier):
-            nb = np.unique(np.concatenate([nbrs[f] for f in frontier]))
+            nb = np.unique(np.concatenate([indices[indptr[f]:indptr[f + 1]] for f in frontier]))
             new = nb[core[nb] & (labels[nb] == -1)]
             labels[new] = c
             frontier = new
         c += 1
     for i in np.nonzero(~core)[0]:
-        nb = nbrs[i]
+        nb = indices[indptr[i]:indptr[i + 1]]
         cores = nb[core[nb]]
         if len(cores):
             labels[i] = labels[cores.min()]
