@@ -10,15 +10,12 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbflow.config import DEFAULT, Study
 from ebbflow.operators.fixes import bucket_pings, study_area
 from ebbflow.session import prepare, run_folder
 from ebbflow.sources.tables import read_fixes, read_pings, read_table, table_location
 
-FILES_PER_DATE_KEY = "ebbflow.fixes.filesPerDate"
-
 
 class Run:
     """Inputs and outputs of one job run over one data folder."""
@@ -43,12 +40,12 @@ class Run:
     def write_fix_table(self, fixes: DataFrame, path: str) -> DataFrame:
         """Write fixes partitioned by date, overwriting, and read them back.
 
-        Rows are spread over a few files per date by a hash of the device, so one
-        busy day is written by several tasks.
+        Rows are range-partitioned on (date, device, time) first: every task writes
+        one contiguous slice, so a busy day is split over several tasks, a quiet
+        day is not scattered over many small files, and files are sorted for
+        row-group pruning on the device id.
         """
-        per_date = int(self.spark.conf.get(FILES_PER_DATE_KEY, "2"))
-        spread = F.pmod(F.xxhash64("ad_id"), F.lit(per_date))
-        (fixes.repartition(F.col("date"), spread)
+        (fixes.repartitionByRange("date", "ad_id", "ts").sortWithinPartitions("date", "ad_id", "ts")
          .write.mode("overwrite").partitionBy("date").parquet(path))
         return read_fixes(self.spark, path)
 
