@@ -6,49 +6,53 @@ points within ``eps`` (itself included); a core point has at least
 linked by neighbour pairs; a non-core point with a core neighbour joins the
 cluster of its earliest core neighbour, other points are noise (-1).
 
-Neighbours are found on a grid of cells of side ``eps``: a point is only
-compared with the points of its own and the 26 surrounding cells, block by
-block, so spread-out devices never build a full distance matrix.
+Memory stays linear in the number of points: neighbour pairs are never stored.
+Points are bucketed on a grid of side ``eps`` and compared block by block with
+the 27 surrounding cells, first to count neighbours, then to spread the
+smallest core index through each connected group (min-label propagation with
+pointer jumping, repeated until nothing changes), and last to attach border
+points.  A device of many fixes at one place therefore costs time, not memory.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+_ROWS = 128
 
-def neighbour_graph(x: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbour lists in compressed form ``(indptr, indices)``; each list is sorted and holds the point."""
-    n = len(x)
-    if n == 0:
-        return np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    cells = np.floor(x / eps).astype(np.int64)
-    cells -= cells.min(axis=0)
-    dims = cells.max(axis=0) + 3
-    key = ((cells[:, 0] + 1) * dims[1] + (cells[:, 1] + 1)) * dims[2] + (cells[:, 2] + 1)
-    order = np.argsort(key, kind="stable")
-    skey = key[order]
-    uniq, start = np.unique(skey, return_index=True)
-    end = np.append(start[1:], len(skey))
-    where = {int(k): (int(s), int(e)) for k, s, e in zip(uniq, start, end)}
-    offsets = [(dx * dims[1] + dy) * dims[2] + dz
-               for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    src, dst = [], []
-    eps2 = eps * eps
-    for k, (s, e) in where.items():
-        mine = order[s:e]
-        cand = np.concatenate([order[slice(*where[k + o])] for o in offsets if (k + o) in where])
-        for lo in range(0, len(mine), 512):
-            rows = mine[lo:lo + 512]
-            d2 = ((x[rows, None, :] - x[None, cand, :]) ** 2).sum(axis=2)
-            r, c = np.nonzero(d2 <= eps2)
-            src.append(rows[r])
-            dst.append(cand[c])
-    src = np.concatenate(src)
-    dst = np.concatenate(dst)
-    by = np.lexsort((dst, src))
-    indptr = np.zeros(n + 1, dtype=np.int64)
-    np.cumsum(np.bincount(src, minlength=n), out=indptr[1:])
-    return indptr, dst[by]
+
+class _Blocks:
+    """Point indices per grid cell and the candidate indices around each cell."""
+
+    def __init__(self, x: np.ndarray, eps: float):
+        cells = np.floor(x / eps).astype(np.int64)
+        cells -= cells.min(axis=0)
+        dims = cells.max(axis=0) + 3
+        key = ((cells[:, 0] + 1) * dims[1] + (cells[:, 1] + 1)) * dims[2] + (cells[:, 2] + 1)
+        order = np.argsort(key, kind="stable")
+        skey = key[order]
+        uniq, start = np.unique(skey, return_index=True)
+        end = np.append(start[1:], len(skey))
+        where = {int(k): (int(s), int(e)) for k, s, e in zip(uniq, start, end)}
+        offsets = [(dx * dims[1] + dy) * dims[2] + dz
+                   for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+        self.blocks = []
+        for k, (s, e) in where.items():
+            cand = np.concatenate([order[slice(*where[k + o])] for o in offsets if (k + o) in where])
+            self.blocks.append((order[s:e], np.sort(cand)))
+        self.x = x
+        self.eps2 = eps * eps
+
+    def hits(self, rows: np.ndarray, cand: np.ndarray):
+        """Boolean matrix: ``rows`` x ``cand`` pairs within ``eps``, in row chunks."""
+        xc = self.x[cand]
+        for lo in range(0, len(rows), _ROWS):
+            r = rows[lo:lo + _ROWS]
+            xr = self.x[r]
+            d2 = np.zeros((len(r), len(cand)))
+            for k in range(self.x.shape[1]):
+                d2 += (xr[:, k, None] - xc[None, :, k]) ** 2
+            yield r, d2 <= self.eps2
 
 
 def dbscan(x: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
@@ -61,23 +65,43 @@ def dbscan(x: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
     labels = np.full(n, -1, dtype=np.int64)
     if n == 0:
         return labels
-    indptr, indices = neighbour_graph(x, eps)
-    core = np.diff(indptr) >= min_samples
-    c = 0
-    for i in range(n):
-        if not core[i] or labels[i] != -1:
+    blocks = _Blocks(np.asarray(x, dtype=float), eps)
+    counts = np.zeros(n, dtype=np.int64)
+    for rows, cand in blocks.blocks:
+        for r, hit in blocks.hits(rows, cand):
+            counts[r] += hit.sum(axis=1)
+    core = counts >= min_samples
+    big = np.int64(n)
+    lab = np.where(core, np.arange(n), big)
+    while True:
+        changed = False
+        for rows, cand in blocks.blocks:
+            rows = rows[core[rows]]
+            cand = cand[core[cand]]
+            if len(rows) == 0 or len(cand) == 0:
+                continue
+            for r, hit in blocks.hits(rows, cand):
+                best = np.where(hit, lab[cand][None, :], big).min(axis=1)
+                better = best < lab[r]
+                if better.any():
+                    lab[r[better]] = best[better]
+                    changed = True
+        while True:
+            jumped = np.where(core, lab[np.minimum(lab, n - 1)], big)
+            if (jumped == lab).all():
+                break
+            lab = jumped
+        if not changed:
+            break
+    roots = np.unique(lab[core])
+    labels[core] = np.searchsorted(roots, lab[core])
+    for rows, cand in blocks.blocks:
+        rows = rows[~core[rows]]
+        cand = cand[core[cand]]
+        if len(rows) == 0 or len(cand) == 0:
             continue
-        labels[i] = c
-        frontier = np.array([i])
-        while len(frontier):
-            nb = np.unique(np.concatenate([indices[indptr[f]:indptr[f + 1]] for f in frontier]))
-            new = nb[core[nb] & (labels[nb] == -1)]
-            labels[new] = c
-            frontier = new
-        c += 1
-    for i in np.nonzero(~core)[0]:
-        nb = indices[indptr[i]:indptr[i + 1]]
-        cores = nb[core[nb]]
-        if len(cores):
-            labels[i] = labels[cores.min()]
+        for r, hit in blocks.hits(rows, cand):
+            first = np.where(hit, cand[None, :], big).min(axis=1)
+            found = first < big
+            labels[r[found]] = labels[first[found]]
     return labels

@@ -82,3 +82,17 @@ def kernel_density(df: DataFrame, value: str, points: int = 100) -> DataFrame:
     dens = grid.groupBy("i").agg(F.sum(k).alias("_s"))
     return dens.select(F.col("i").cast("int"), (lo + F.col("i") * step).alias("g"),
                        (F.col("_s") / n).alias("density"))
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Frequency of each non-null value, largest first."""
+    return (df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.desc("count"), column))
+
+
+def complete_cases(df: DataFrame, columns, sentinel=0) -> DataFrame:
+    """Turn ``sentinel`` into null in ``columns``, then drop rows with any null among them."""
+    out = df
+    for c in columns:
+        out = out.withColumn(c, F.when(F.col(c) != F.lit(sentinel), F.col(c)))
+    return out.dropna(subset=list(columns))

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbflow.sources import fs
+
 MAX_LEAVES = 50_000
 
 _CLUSTER_SCHEMA = T.StructType([
@@ -130,12 +132,12 @@ def _finish_fn(next_id: int, rnd: int):
     return finish
 
 
-def _round_paths(folder: str):
+def _round_paths(spark: SparkSession, folder: str):
+    """Finished rounds: those whose ``_DONE`` marker was written."""
     rounds = []
-    if os.path.isdir(folder):
-        for name in os.listdir(folder):
-            if name.startswith("round=") and os.path.exists(os.path.join(folder, name, "_DONE")):
-                rounds.append(int(name.split("=")[1]))
+    for name in fs.list_names(spark, folder):
+        if name.startswith("round=") and fs.exists(spark, os.path.join(folder, name, "_DONE")):
+            rounds.append(int(name.split("=")[1]))
     return sorted(rounds)
 
 
@@ -153,11 +155,14 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
     n = leaves.count()
     if n > MAX_LEAVES:
         raise ValueError(f"{n} leaves exceed the exact Ward bound of {MAX_LEAVES}; use micro_cluster_ward")
-    done = _round_paths(folder)
+    done = _round_paths(spark, folder)
     if done:
         r = done[-1]
-        clusters = spark.read.schema(_CLUSTER_SCHEMA).parquet(os.path.join(folder, f"round={r}", "clusters"))
-        next_id = int(open(os.path.join(folder, f"round={r}", "_DONE")).read().strip())
+        last = os.path.join(folder, f"round={r}")
+        next_id = int(fs.read_text(spark, os.path.join(last, "_DONE")).strip())
+        if not fs.exists(spark, os.path.join(last, "clusters")):
+            return _renumber(spark, folder, n)
+        clusters = spark.read.schema(_CLUSTER_SCHEMA).parquet(os.path.join(last, "clusters"))
         r += 1
     else:
         clusters = leaves.select(F.col("id").cast("long"), F.col("size").cast("long"),
@@ -170,8 +175,7 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
             out = os.path.join(folder, f"round={r}")
             (clusters.coalesce(1).mapInPandas(_finish_fn(next_id, r), _MERGE_SCHEMA)
              .write.mode("overwrite").parquet(os.path.join(out, "merges")))
-            with open(os.path.join(out, "_DONE"), "w") as fh:
-                fh.write(str(next_id + remaining - 1))
+            fs.write_text(spark, os.path.join(out, "_DONE"), str(next_id + remaining - 1))
             break
         pdf = clusters.toPandas().sort_values("id")
         ids = pdf["id"].to_numpy()
@@ -204,8 +208,7 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
         survivors = clusters.join(used, "id", "left_anti")
         new = merges.select(F.col("node").alias("id"), "size", "centre")
         survivors.unionByName(new).write.mode("overwrite").parquet(os.path.join(out, "clusters"))
-        with open(os.path.join(out, "_DONE"), "w") as fh:
-            fh.write(str(next_id + k))
+        fs.write_text(spark, os.path.join(out, "_DONE"), str(next_id + k))
         clusters = spark.read.schema(_CLUSTER_SCHEMA).parquet(os.path.join(out, "clusters"))
         next_id += k
         remaining -= k
@@ -216,7 +219,7 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
 def _renumber(spark: SparkSession, folder: str, n: int) -> DataFrame:
     """Number merges by height (children first) and map the round ids to final node ids."""
     schema = "node long, left long, right long, height double, size long, round int"
-    paths = [os.path.join(folder, f"round={r}", "merges") for r in _round_paths(folder)]
+    paths = [os.path.join(folder, f"round={r}", "merges") for r in _round_paths(spark, folder)]
     if not paths:
         return spark.createDataFrame([], "step int, left long, right long, height double, size long")
     merges = spark.read.schema(schema).parquet(*paths)

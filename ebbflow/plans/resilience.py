@@ -29,12 +29,13 @@ class ResilienceRun(Run):
 
     @cached_property
     def road_flags(self) -> DataFrame:
+        """Study fixes with the road flag; written once, read by the night and coverage steps."""
         roads = self.table("road_buffers")
-        return flag_in_polygons(self.study_fixes, roads, "buffer_id", "highway")
+        return self.save(flag_in_polygons(self.study_fixes, roads, "buffer_id", "highway"), "road_fix_flags")
 
     @cached_property
     def nights(self) -> DataFrame:
-        return homes.night_fixes(self.road_flags, self.study)
+        return self.save(homes.night_fixes(self.road_flags, self.study), "night_fixes")
 
     @cached_property
     def baseline_homes(self) -> DataFrame:
@@ -46,7 +47,7 @@ class ResilienceRun(Run):
 
     @cached_property
     def panel(self) -> DataFrame:
-        return resilience.resident_panel(self.baseline_homes, self.nightly_homes, self.study)
+        return self.save(resilience.resident_panel(self.baseline_homes, self.nightly_homes, self.study), "panel")
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -54,7 +55,7 @@ class ResilienceRun(Run):
 
     @cached_property
     def trend(self) -> DataFrame:
-        return resilience.change_trend(self.panel, self.eligible, self.study)
+        return self.save(resilience.change_trend(self.panel, self.eligible, self.study), "trend")
 
     @cached_property
     def regional(self) -> DataFrame:
@@ -271,11 +272,8 @@ def neighbourhood_resilience(spark: SparkSession, data_dir: str, study: Study =
     Returns the resilience table (one row per eligible cell).
     """
     r = WardRun(spark, data_dir, study, "neighbourhood_resilience")
-    r.save(r.road_flags, "road_fix_flags")
-    r.save(r.nights, "night_fixes")
     r.save(r.baseline_homes, "baseline_homes")
     r.save(r.nightly_homes, "nightly_homes")
-    r.save(r.panel, "panel")
-    r.save(r.trend, "trend")
+    r.save(r.eligible, "eligible_cells")
     r.save(r.regional, "regional_curve")
     return r.resilience_table

@@ -5,8 +5,6 @@ import itertools
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from ebbflow.config import DEFAULT
 from ebbflow.operators import census, fixes, flows, homes, resilience, trajectories
