@@ -69,7 +69,8 @@ def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 2)
         if k > n:
             continue
         if k == 1:
-            fitted = with_distances(pts.withColumn("cluster", F.lit(0)), vec)
+            centre = partition_means(pts.withColumn("cluster", F.lit(0)), vec).select("centre").scalar()
+            fitted = pts.withColumn("distance", _distance(F.col(vec), centre))
         else:
             fitted = fit_kmeans(pts, vec, k, seed, restarts)
         rows.append(fitted.agg(F.lit(k).alias("k"), F.avg("distance").alias("distance"),

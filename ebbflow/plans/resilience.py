@@ -105,8 +105,8 @@ class WardRun(ResilienceRun):
         from pyspark.sql import Window
         curves = resilience.curve_arrays(self.trend.select("cell_id", "date", "trend"), "trend")
         w = Window.orderBy("cell_id")
-        return curves.select("cell_id", (F.row_number().over(w) - 1).cast("long").alias("id"),
-                             F.col("curve").alias("vec")).persist()
+        return self.save(curves.select("cell_id", (F.row_number().over(w) - 1).cast("long").alias("id"),
+                                       F.col("curve").alias("vec")), "ward_leaves")
 
     @cached_property
     def merges(self) -> DataFrame:
