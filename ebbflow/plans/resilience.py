@@ -277,3 +277,11 @@ def neighbourhood_resilience(spark: SparkSession, data_dir: str, study: Study =
     r.save(r.eligible, "eligible_cells")
     r.save(r.regional, "regional_curve")
     return r.resilience_table
+
+
+def cell_recovery_time(spark: SparkSession, data_dir: str, study: Study = DEFAULT,
+                       tolerance: float = 0.1) -> DataFrame:
+    """Per eligible cell: its low point in the impact window and the days until it came back
+    within ``tolerance`` of its pre-event level (null when it has not)."""
+    r = ResilienceRun(spark, data_dir, study, "cell_recovery_time")
+    return resilience.recovery_times(r.trend, study, tolerance)
