@@ -31,6 +31,20 @@ def partition_means(points: DataFrame, vec: str, cluster: str = "cluster") -> Da
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "m"))), lambda s: s["m"]).alias("centre"))
 
 
+def _distances_to_mean(points: DataFrame, vec: str) -> DataFrame:
+    """``distance`` of every point to the mean of all points (k = 1), in long form.
+
+    Each coordinate meets the mean of its position through an equi-join on the
+    position, against a table of one row per dimension.
+    """
+    ided = points.select(F.monotonically_increasing_id().alias("_pid"), F.col(vec).alias("_vec"))
+    keyed = ided.select("_pid", F.posexplode("_vec").alias("pos", "v"))
+    mean = keyed.groupBy("pos").agg(F.avg("v").alias("m"))
+    sq = keyed.join(F.broadcast(mean), "pos").groupBy("_pid").agg(
+        F.sqrt(F.sum(F.pow(F.col("v") - F.col("m"), 2))).alias("distance"))
+    return sq.select("distance")
+
+
 def with_distances(points: DataFrame, vec: str, cluster: str = "cluster") -> DataFrame:
     """Add ``distance``: Euclidean distance to the mean of the point's cluster."""
     centres = F.broadcast(partition_means(points, vec, cluster))
@@ -69,8 +83,7 @@ def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 2)
         if k > n:
             continue
         if k == 1:
-            centre = partition_means(pts.withColumn("cluster", F.lit(0)), vec).select("centre").scalar()
-            fitted = pts.withColumn("distance", _distance(F.col(vec), centre))
+            fitted = _distances_to_mean(pts, vec)
         else:
             fitted = fit_kmeans(pts, vec, k, seed, restarts)
         rows.append(fitted.agg(F.lit(k).alias("k"), F.avg("distance").alias("distance"),
