@@ -290,3 +290,37 @@ def test_recovery_time_of_a_planted_dip(spark):
     assert got["c"].depth == -0.8 and got["c"].depth_date == dt.date(2017, 8, 4)
     assert got["c"].recovery_date == dt.date(2017, 8, 7) and got["c"].days_to_recover == 4
     assert got["flat"].depth_date == dt.date(2017, 8, 3) and got["flat"].recovery_date is None
+
+
+def test_approx_cohort_differs_only_between_thresholds(spark):
+    from ebbflow.operators.places import approx_active_cohort
+    rng = np.random.default_rng(2)
+    rows = [(f"d{i}", int(v), D(2017, 8, 1), D(2017, 9, 1)) for i, v in enumerate(rng.integers(1, 5000, 2000))]
+    df = spark.createDataFrame(rows, "ad_id string, active long, first timestamp, last timestamp")
+    exact = {r.ad_id: r for r in active_cohort(df).collect()}
+    approx = {r.ad_id: r for r in approx_active_cohort(df).collect()}
+    t_exact = next(iter(exact.values())).threshold
+    t_approx = next(iter(approx.values())).threshold
+    lo, hi = min(t_exact, t_approx), max(t_exact, t_approx)
+    for k in set(exact) ^ set(approx):
+        a = (exact.get(k) or approx.get(k)).active
+        assert lo <= a <= hi
+    ranks = sorted(v for _, v, _, _ in rows)
+    rank = sum(1 for v in ranks if v <= t_approx)
+    assert abs(rank - 0.75 * len(ranks)) <= 0.01 * len(ranks) + 1
+
+
+def test_ward_groups_recover_planted_groups(spark, tmp_path):
+    from ebbflow.operators.ward import label_groups
+    rng = np.random.default_rng(4)
+    centres = [(0.0, 0.0), (10.0, 0.0), (0.0, 10.0), (10.0, 10.0)]
+    pts = [(i * 10 + j, [c[0] + rng.normal(0, 0.5), c[1] + rng.normal(0, 0.5)]) for i, c in enumerate(centres)
+           for j in range(10)]
+    df = spark.createDataFrame(pts, "id long, vec array<double>")
+    tree = ward_tree(spark, df, str(tmp_path / "t"))
+    roots = cut_tree(tree, 40, 4)
+    names = spark.createDataFrame([(i, f"{i:03d}") for i, _ in pts], "leaf long, name string")
+    labels = {r.leaf: r.label for r in label_groups(roots, names).collect()}
+    assert len(set(labels.values())) == 4
+    for i in range(4):
+        assert len({labels[i * 10 + j] for j in range(10)}) == 1
