@@ -92,15 +92,17 @@ class PlacesRun(Run):
     def tract_homes(self) -> DataFrame:
         counts = count_in_polygons(self.table("tracts"), self.homes.select("lon", "lat"), "geoid")
         census = self.table("tract_census").select(F.col("id2").alias("geoid"), "pop")
-        return counts.join(census, "geoid", "inner").select("geoid", "objectid", F.col("count").alias("homes"), "pop")
+        out = counts.join(census, "geoid", "inner").select("geoid", "objectid", F.col("count").alias("homes"), "pop")
+        return self.save(out, "tract_home_counts")
 
     @cached_property
     def tract_validation(self) -> DataFrame:
         t = self.tract_homes
         z = stats.standardize(t, ["pop", "homes"], "_z")
-        return z.select("geoid", "pop", "homes", (F.col("pop") * 0.25).alias("pop_share"),
-                        F.col("pop_z").alias("z_pop"), F.col("homes_z").alias("z_homes"),
-                        (F.col("pop_z") - F.col("homes_z")).alias("z_diff"))
+        out = z.select("geoid", "pop", "homes", (F.col("pop") * 0.25).alias("pop_share"),
+                       F.col("pop_z").alias("z_pop"), F.col("homes_z").alias("z_homes"),
+                       (F.col("pop_z") - F.col("homes_z")).alias("z_diff"))
+        return self.save(out, "tract_validation")
 
 
 def device_activity_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
