@@ -41,8 +41,11 @@ def merge_day(spark: SparkSession, pings: DataFrame, table: str, log_dir: str, d
     touched = _keys(batch).distinct().persist()
     dates = [r[0] for r in touched.select(F.to_date("_ws")).distinct().collect()]
     if dates:
-        seen = pings.filter((F.col("ingest_date") <= F.lit(day)) & F.col("timestamp").isNotNull()
-                            & F.to_date("timestamp").isin(dates))
+        lo = dt.datetime.combine(min(dates), dt.time())
+        hi = dt.datetime.combine(max(dates) + dt.timedelta(days=1), dt.time())
+        # the range on the raw timestamp reaches the scan; the date list then keeps only touched dates
+        seen = pings.filter((F.col("ingest_date") <= F.lit(day)) & (F.col("timestamp") >= F.lit(lo))
+                            & (F.col("timestamp") < F.lit(hi)) & F.to_date("timestamp").isin(dates))
         keyed = seen.withColumn("_dev", normalize_device_id("ad_id")).withColumn("_ws", window_start("timestamp"))
         cond = (keyed["_dev"].eqNullSafe(touched["_dev"])) & (keyed["_ws"] == touched["_ws"])
         history = keyed.join(touched, cond, "left_semi").drop("_dev", "_ws")
