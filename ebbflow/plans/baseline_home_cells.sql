@@ -44,7 +44,7 @@ nights AS (
   ) WHERE period IS NOT NULL
 ),
 base_counts AS (
-  SELECT ad_id, cell_id, count(*) AS count, sum(activity) AS activity
+  SELECT ad_id, cell_id, count(*) AS count, CAST(sum(activity) AS BIGINT) AS activity
   FROM nights WHERE period = 'baseline' GROUP BY ad_id, cell_id
 ),
 baseline AS (

@@ -11,7 +11,7 @@ WITH flagged AS (
   FROM pings
 ),
 copies AS (
-  SELECT ingest_date, sum(n) AS rows, sum(n) - count(*) AS duplicate_rows
+  SELECT ingest_date, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows
   FROM (SELECT *, count(*) AS n FROM pings GROUP BY ALL) g
   GROUP BY ingest_date
 )

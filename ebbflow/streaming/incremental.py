@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.timeparts import window_start
 from ebbflow.operators.fixes import bucket_pings, normalize_device_id
 from ebbflow.sources import fs
-from ebbflow.sources.tables import FIX_COLUMNS, read_fixes
+from ebbflow.sources.tables import FIX_COLUMNS, FIX_SCHEMA, read_fixes
 
 
 def _keys(pings: DataFrame) -> DataFrame:
@@ -51,8 +51,12 @@ def merge_day(spark: SparkSession, pings: DataFrame, table: str, log_dir: str, d
         history = keyed.join(touched, cond, "left_semi").drop("_dev", "_ws")
         fresh = bucket_pings(history)
         parts = fresh
-        if fs.exists(spark, table):
-            old = read_fixes(spark, table).filter(F.col("date").isin(dates))
+        present = [os.path.join(table, f"date={d}") for d in dates
+                   if fs.exists(spark, os.path.join(table, f"date={d}"))]
+        if present:
+            # only the touched date folders are listed and read
+            old = (spark.read.schema(FIX_SCHEMA).option("basePath", table).parquet(*present)
+                   .select(*FIX_COLUMNS))
             tk = touched.withColumnRenamed("_dev", "_d2").withColumnRenamed("_ws", "_w2")
             keep = old.join(tk, old["ad_id"].eqNullSafe(tk["_d2"]) & (old["ts"] == tk["_w2"]), "left_anti")
             parts = keep.select(*FIX_COLUMNS).unionByName(fresh)
