@@ -94,24 +94,29 @@ def scaled_fixes(fixes: DataFrame, cohort: DataFrame, study: Study = DEFAULT) ->
 
 
 _LABELLED = T.StructType([T.StructField("ad_id", T.StringType()), T.StructField("ts", T.TimestampType()),
-                          T.StructField("cluster", T.IntegerType())])
+                          T.StructField("cluster", T.IntegerType()), T.StructField("lon", T.DoubleType()),
+                          T.StructField("lat", T.DoubleType()), T.StructField("date", T.DateType()),
+                          T.StructField("hour", T.IntegerType())])
 
 
 def cluster_devices(scaled: DataFrame, eps: float = 0.25) -> DataFrame:
-    """DBSCAN of each device's ``(sx, sy, st)`` points: ``ad_id, ts, cluster`` (noise -1).
+    """DBSCAN of each device's ``(sx, sy, st)`` points, one device per group; noise is -1.
 
-    Only the four columns the kernel needs cross into Python, one device per
-    group; points are visited in time order.
+    Returns ``ad_id, ts, cluster`` and the position, local date and hour of the
+    fix, which the place summaries need, so they are not joined back later.
+    Points are visited in time order.
     """
     pts = scaled.filter(F.col("sx").isNotNull() & F.col("sy").isNotNull()) \
-        .select("ad_id", "ts", "sx", "sy", "st", "min_samples")
+        .select("ad_id", "ts", "sx", "sy", "st", "min_samples", "lon", "lat", "date", "hour")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable")
         x = pdf[["sx", "sy", "st"]].to_numpy(dtype=float)
         labels = dbscan(x, eps, int(pdf["min_samples"].iloc[0]))
         return pd.DataFrame({"ad_id": pdf["ad_id"].to_numpy(), "ts": pdf["ts"].to_numpy(),
-                             "cluster": labels.astype(np.int32)})
+                             "cluster": labels.astype(np.int32), "lon": pdf["lon"].to_numpy(),
+                             "lat": pdf["lat"].to_numpy(), "date": pdf["date"].to_numpy(),
+                             "hour": pdf["hour"].to_numpy().astype(np.int32)})
 
     return pts.groupBy("ad_id").applyInPandas(run, _LABELLED)
 
@@ -141,11 +146,11 @@ def number_clusters(labelled: DataFrame) -> DataFrame:
 def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
     """One row per non-noise cluster, numbered 1..n per device by size (ties: earliest first).
 
-    A device whose box has zero width or height gets one row with ``labels`` 0
-    and nulls; a device with only noise gets none.
+    ``labelled`` is the output of :func:`cluster_devices`; ``scaled`` is only used
+    to find devices whose box has zero width or height, which get one row with
+    ``labels`` 0 and nulls.  A device with only noise gets none.
     """
-    pts = labelled.filter(F.col("cluster") >= 0).join(
-        scaled.select("ad_id", "ts", "lon", "lat", "date", "hour"), ["ad_id", "ts"])
+    pts = labelled.filter(F.col("cluster") >= 0)
     per_hour = pts.groupBy("ad_id", "cluster", "hour").agg(F.count(F.lit(1)).alias("n"))
     hours = per_hour.groupBy("ad_id", "cluster").agg(
         F.collect_list(F.struct("hour", "n")).alias("_hc"))
@@ -163,13 +168,13 @@ def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
     return places.unionByName(flat)
 
 
-def clock_shares(labelled: DataFrame, scaled: DataFrame, night=(20, 7), work=(9, 17)) -> DataFrame:
+def clock_shares(labelled: DataFrame, night=(20, 7), work=(9, 17)) -> DataFrame:
     """``ad_id, labels, night_share, work_share, days`` of each place from its fixes' clock hours.
 
     Night is local ``night[0]``:00 to ``night[1]``:00; work is weekdays from
     ``work[0]``:00 to ``work[1]``:00.
     """
-    pts = labelled.filter(F.col("cluster") >= 0).join(scaled.select("ad_id", "ts", "date", "hour"), ["ad_id", "ts"])
+    pts = labelled.filter(F.col("cluster") >= 0)
     h = F.col("hour")
     is_night = (h >= night[0]) | (h < night[1])
     is_work = (F.weekday("date") < 5) & (h >= work[0]) & (h < work[1])

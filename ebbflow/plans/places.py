@@ -73,7 +73,7 @@ class PlacesRun(Run):
 
     @cached_property
     def roles(self) -> dict[int, int]:
-        return self._roles or place_types.infer_roles(self.kmeans, places.clock_shares(self.labelled, self.scaled))
+        return self._roles or place_types.infer_roles(self.kmeans, places.clock_shares(self.labelled))
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -128,7 +128,7 @@ def place_scaled_fixes(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 def device_place_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """DBSCAN cluster of every scaled cohort fix, noise -1."""
-    return PlacesRun(spark, data_dir, study, "device_place_clusters").labelled
+    return PlacesRun(spark, data_dir, study, "device_place_clusters").labelled.select("ad_id", "ts", "cluster")
 
 
 def device_places(spark: SparkSession, data_dir: str, study: Study = DEFAULT, files: int = 200) -> DataFrame:

@@ -173,8 +173,8 @@ def test_dbscan_matches_brute_force():
 
 def test_place_hour_bins_worked_case(spark):
     ts = [D(2017, 8, 1, h) for h in (20, 21, 22, 23)] + [D(2017, 8, 2, 9), D(2017, 8, 3, 9)]
-    lab = spark.createDataFrame([("a", t, 0 if i < 4 else 1) for i, t in enumerate(ts)],
-                                "ad_id string, ts timestamp, cluster int")
+    lab = spark.createDataFrame([("a", t, 0 if i < 4 else 1, -95.0, 29.0, t.date(), t.hour) for i, t in enumerate(ts)],
+                                "ad_id string, ts timestamp, cluster int, lon double, lat double, date date, hour int")
     scaled = spark.createDataFrame([("a", t, -95.0, 29.0, t.date(), t.hour, 1.0, 1.0) for t in ts],
                                    "ad_id string, ts timestamp, lon double, lat double, date date, hour int, sx double, sy double")
     rows = {r.labels: r.hours_active for r in summarize_places(lab, scaled).collect()}
