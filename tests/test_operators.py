@@ -324,3 +324,32 @@ def test_ward_groups_recover_planted_groups(spark, tmp_path):
     assert len(set(labels.values())) == 4
     for i in range(4):
         assert len({labels[i * 10 + j] for j in range(10)}) == 1
+
+
+def _kmeanspp_best_sse(x, k, restarts=10, seed=1987):
+    rng = np.random.default_rng(seed)
+    best = np.inf
+    for _ in range(restarts):
+        centres = [x[rng.integers(len(x))]]
+        for _ in range(1, k):
+            d2 = np.min(((x[:, None] - np.array(centres)[None]) ** 2).sum(-1), axis=1)
+            centres.append(x[rng.choice(len(x), p=d2 / d2.sum())])
+        c = np.array(centres)
+        for _ in range(100):
+            lab = np.argmin(((x[:, None] - c[None]) ** 2).sum(-1), axis=1)
+            new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        lab = np.argmin(((x[:, None] - c[None]) ** 2).sum(-1), axis=1)
+        best = min(best, ((x - c[lab]) ** 2).sum())
+    return best
+
+
+def test_kmeans_partitions_are_near_the_best_of_ten_restarts(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(c, 0.6, (40, 6)) for c in (0.0, 2.0, 5.0, 9.0, 12.0)])
+    df = spark.createDataFrame([([float(v) for v in row],) for row in x], "v array<double>")
+    rows = {r.k: r.sse for r in elbow(df, "v", [2, 4, 6]).collect()}
+    for k, sse in rows.items():
+        assert sse <= 1.05 * _kmeanspp_best_sse(x, k) + 1e-9, k
