@@ -5,7 +5,7 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """DuckDB SQL stating what query ``name`` returns over the input tables, when it exists."""
     path = os.path.join(_HERE, f"{name}.sql")
     if not os.path.exists(path):
@@ -14,6 +14,6 @@ def reference_sql(name: str) -> str | None:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+def result_sql_names() -> list[str]:
+    """Names of the queries that have result SQL."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
