@@ -8,7 +8,7 @@ another city or event by passing a different ``Study``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,6 @@ class Study:
     county: str = "Harris (County)"
     state_county_fips: str = "48201"
     earth_radius_km: float = 6373.0
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "Study":
         """Copy with some parameters replaced."""

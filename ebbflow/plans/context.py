@@ -21,11 +21,14 @@ class Run:
     """Inputs and outputs of one job run over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, study: Study = DEFAULT,
-                 name: str = "job", out_dir: str | None = None):
+                 name: str = "job", out_dir: str | None = None, fixes: DataFrame | None = None):
         self.spark = prepare(spark)
         self.data_dir = data_dir
         self.study = study
         self.out_dir = out_dir or run_folder(spark, name)
+        if fixes is not None:
+            # an already written fix table of the same pings, shared with another run
+            self.__dict__["fixes"] = fixes
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -131,7 +131,7 @@ def zone_incident_subgraph(spark: SparkSession, data_dir: str, study: Study = DE
 
 def _crosstab(r) -> DataFrame:
     from ebbflow.plans.resilience import WardRun
-    groups = WardRun(r.spark, r.data_dir, r.study, "groups", out_dir=r.path("resilience")).labels
+    groups = WardRun(r.spark, r.data_dir, r.study, "groups", out_dir=r.path("resilience"), fixes=r.fixes).labels
     return flows.flow_crosstab(flows.label_edges(r.edges, groups, r.study))
 
 

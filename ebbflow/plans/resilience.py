@@ -23,8 +23,8 @@ class ResilienceRun(Run):
     """Steps of the resilience job, each computed at most once."""
 
     def __init__(self, spark, data_dir, study: Study = DEFAULT, name="resilience",
-                 out_dir=None, min_avg: float | None = None):
-        super().__init__(spark, data_dir, study, name, out_dir)
+                 out_dir=None, min_avg: float | None = None, fixes: DataFrame | None = None):
+        super().__init__(spark, data_dir, study, name, out_dir, fixes)
         self.min_avg = study.min_avg if min_avg is None else min_avg
 
     @cached_property
