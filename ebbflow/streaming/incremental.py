@@ -62,7 +62,7 @@ def merge_day(spark: SparkSession, pings: DataFrame, table: str, log_dir: str, d
             parts = keep.select(*FIX_COLUMNS).unionByName(fresh)
         stage = os.path.join(staging, f"day={day}")
         parts.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).select(*FIX_COLUMNS).repartition("date")
+        (spark.read.parquet(stage).select(*FIX_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(table))
     touched.unpersist()
