@@ -268,3 +268,37 @@ def label_groups(roots: DataFrame, names: DataFrame) -> DataFrame:
     w = Window.orderBy("first")
     numbered = first.withColumn("label", (F.row_number().over(w) - 1).cast("int"))
     return named.join(numbered, "root").select("leaf", "label")
+
+
+def micro_cluster_ward(spark: SparkSession, points: DataFrame, folder: str, groups: int = 4,
+                       micro: int = 200, seed: int = 1987, name: str = "cell_id", vec: str = "vec") -> DataFrame:
+    """Approximate Ward groups for very many points: ``name, label``.
+
+    Points are condensed into at most ``micro`` k-means clusters; the exact Ward
+    tree of the cluster centres, each weighted by its member count, is cut into
+    ``groups`` and every point takes its cluster's group.  With at most ``micro``
+    points every point is its own cluster and the result is exact.
+    """
+    from ebbflow.operators.kmeans import fit_kmeans, partition_means
+    pts = points.select(name, vec)
+    n = pts.count()
+    m = min(micro, n)
+    if m == n:
+        assigned = pts.withColumn("cluster", F.row_number().over(Window.orderBy(name)) - 1)
+    else:
+        assigned = fit_kmeans(pts, vec, m, seed, restarts=1).drop("distance")
+    path = os.path.join(folder, "micro")
+    assigned.select(name, vec, F.col("cluster").cast("long")).write.mode("overwrite").parquet(path)
+    assigned = spark.read.parquet(path)
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.min(name).alias("first"))
+    leaves = (sizes.join(partition_means(assigned, vec), "cluster")
+              .withColumn("id", (F.row_number().over(Window.orderBy("first")) - 1).cast("long")))
+    lpath = os.path.join(folder, "micro_leaves")
+    leaves.write.mode("overwrite").parquet(lpath)
+    leaves = spark.read.parquet(lpath)
+    k = leaves.count()
+    tree = ward_tree(spark, leaves.select("id", F.col("centre").alias("vec"), "size"), os.path.join(folder, "tree"))
+    roots = cut_tree(tree, k, groups)
+    labelled = label_groups(roots, leaves.select(F.col("id").alias("leaf"), F.col("first").alias("name")))
+    ids = leaves.select(F.col("id").alias("leaf"), "cluster")
+    return assigned.join(ids, "cluster").join(labelled, "leaf").select(name, "label")

@@ -237,33 +237,10 @@ def approx_ward_groups(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     the exact Ward tree of the cluster centres, each weighted by its member
     count, is cut into groups and every cell takes its cluster's group.
     """
-    from pyspark.sql import Window
-
-    from ebbflow.operators.kmeans import fit_kmeans, partition_means
-    from ebbflow.operators.ward import cut_tree, label_groups, ward_tree
+    from ebbflow.operators.ward import micro_cluster_ward
     r = WardRun(spark, data_dir, study, "approx_ward_groups")
-    pts = r.leaves.select("cell_id", "vec")
-    n = pts.count()
-    m = min(micro_clusters, n)
-    if m == n:
-        micro = pts.withColumn("cluster", F.row_number().over(Window.orderBy("cell_id")) - 1)
-    else:
-        micro = fit_kmeans(pts, "vec", m, study.kmeans_seed, restarts=1).drop("distance")
-    micro = r.save(micro.select("cell_id", "vec", F.col("cluster").cast("long")), "micro")
-    sizes = micro.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.min("cell_id").alias("name"))
-    centres = partition_means(micro, "vec")
-    w = Window.orderBy("name")
-    leaves = (sizes.join(centres, "cluster")
-              .withColumn("id", (F.row_number().over(w) - 1).cast("long")))
-    leaves = r.save(leaves, "micro_leaves")
-    k = leaves.count()
-    tree = r.save(ward_tree(spark, leaves.select("id", F.col("centre").alias("vec"), "size"),
-                            r.path("micro_tree")), "micro_linkage")
-    roots = cut_tree(tree, k, study.ward_groups)
-    named = micro.groupBy("cluster").agg(F.min("cell_id").alias("name"))
-    ids = leaves.select(F.col("id").alias("leaf"), "cluster")
-    labelled = label_groups(roots, ids.join(named, "cluster").select("leaf", "name"))
-    return (micro.join(ids, "cluster").join(labelled, "leaf").select("cell_id", "label"))
+    return micro_cluster_ward(spark, r.leaves.select("cell_id", "vec"), r.path("micro_ward"), study.ward_groups,
+                              micro_clusters, study.kmeans_seed)
 
 
 def neighbourhood_resilience(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:

@@ -353,3 +353,16 @@ def test_kmeans_partitions_are_near_the_best_of_ten_restarts(spark):
     rows = {r.k: r.sse for r in elbow(df, "v", [2, 4, 6]).collect()}
     for k, sse in rows.items():
         assert sse <= 1.05 * _kmeanspp_best_sse(x, k) + 1e-9, k
+
+
+def test_micro_cluster_ward_recovers_planted_groups(spark, tmp_path):
+    from ebbflow.operators.ward import micro_cluster_ward
+    rng = np.random.default_rng(6)
+    centres = [(0.0, 0.0), (20.0, 0.0), (0.0, 20.0), (20.0, 20.0)]
+    rows = [(f"p{i:02d}{j:02d}", [c[0] + rng.normal(0, 0.5), c[1] + rng.normal(0, 0.5)])
+            for i, c in enumerate(centres) for j in range(30)]
+    df = spark.createDataFrame(rows, "cell_id string, vec array<double>")
+    got = {r.cell_id: r.label for r in micro_cluster_ward(spark, df, str(tmp_path / "m"), 4, micro=12).collect()}
+    assert len(got) == 120 and len(set(got.values())) == 4
+    for i in range(4):
+        assert len({got[f"p{i:02d}{j:02d}"] for j in range(30)}) == 1
