@@ -34,38 +34,61 @@ def drop_anonymous(df: DataFrame, column: str = "ad_id", study: Study = DEFAULT)
     return df.filter(~is_anonymous(column, study))
 
 
-def exact_mean(c: str, decimals: int = 6) -> Column:
-    """Mean of a coordinate rounded half away from zero to ``decimals`` places.
+NANO = 1_000_000_000
 
-    The sum is taken in decimal arithmetic, so the result does not depend on the
-    order in which partial sums meet, and a mean that lies exactly halfway
-    (such as the mean of ...25 and ...26) is rounded away from zero.
+
+def coordinate_units(c) -> Column:
+    """A coordinate in whole nanodegrees, so sums are exact long arithmetic."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.round(c * F.lit(float(NANO))).cast("long")
+
+
+def units_mean(total, count, decimals: int = 6) -> Column:
+    """``total / count`` nanodegrees in degrees, rounded half away from zero to ``decimals`` places.
+
+    The division and rounding are done on integers, so the result does not
+    depend on the order in which partial sums meet, and a mean that lies
+    exactly halfway (such as the mean of ...25 and ...26) goes away from zero.
     """
-    return F.round(F.avg(F.col(c).cast("decimal(24,12)")), decimals).cast("double")
+    total = F.col(total) if isinstance(total, str) else total
+    count = F.col(count) if isinstance(count, str) else count
+    step = NANO // (10 ** decimals)
+    big = "decimal(38,0)"
+    mag = F.floor((F.abs(total).cast(big) * 2 + count.cast(big) * step) / (count.cast(big) * (2 * step)))
+    return F.when(count > 0, F.signum(total) * mag.cast("double") / F.lit(float(10 ** decimals)))
 
 
 def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
     """One fix per upper-cased device and UTC tumbling window.
 
     ``lon``/``lat`` are the exact mean of the non-null coordinates rounded half
-    away from zero to six places; ``activity`` counts pings with a non-null id (copies count
-    twice); ``country`` and ``make`` are the smallest raw strings.  Rows without a
-    timestamp are left out; a null device id forms its own group.  The aggregate
-    is computed partially on the map side, so a device that sends a large share
-    of all pings does not overload one task.
+    away from zero to six places; ``activity`` counts pings with a non-null id
+    (copies count twice); ``country`` and ``make`` are the smallest raw strings.
+    Rows without a timestamp are left out; a null device id forms its own group.
+
+    Raw pings are first aggregated by (window, device, country, make) with
+    coordinates summed as whole nanodegrees: long buffers that Spark aggregates
+    by hashing and combines on the map side, so a device that sends a large
+    share of all pings does not overload a task and raw pings are never sorted.
+    That leaves about one row per fix; the second aggregation by (window,
+    device) adds the partial sums and takes the text minima.
     """
     keyed = (pings.filter(F.col("timestamp").isNotNull())
              .select(window_start("timestamp", window_seconds).alias("ts"),
                      normalize_device_id("ad_id").alias("ad_id"),
                      "longitude", "latitude", "id", "country_code", "device_make"))
-    fixes = keyed.groupBy("ts", "ad_id").agg(
-        exact_mean("longitude").alias("lon"),
-        exact_mean("latitude").alias("lat"),
-        F.count("id").alias("activity"),
-        F.min("country_code").alias("country"),
-        F.min("device_make").alias("make"),
-    )
-    return fixes.withColumn("date", F.to_date("ts")).select(*FIX_COLUMNS)
+    combos = keyed.groupBy("ts", "ad_id", "country_code", "device_make").agg(
+        F.sum(coordinate_units("longitude")).alias("_slon"), F.count("longitude").alias("_nlon"),
+        F.sum(coordinate_units("latitude")).alias("_slat"), F.count("latitude").alias("_nlat"),
+        F.count("id").alias("_act"))
+    fixes = combos.groupBy("ts", "ad_id").agg(
+        F.sum("_slon").alias("_slon"), F.sum("_nlon").alias("_nlon"),
+        F.sum("_slat").alias("_slat"), F.sum("_nlat").alias("_nlat"),
+        F.sum("_act").alias("activity"), F.min("country_code").alias("country"),
+        F.min("device_make").alias("make"))
+    return fixes.select("ts", F.to_date("ts").alias("date"), "ad_id",
+                        units_mean("_slon", "_nlon").alias("lon"), units_mean("_slat", "_nlat").alias("lat"),
+                        F.col("activity").cast("long"), "country", "make")
 
 
 def filter_dates(df: DataFrame, start, end, column: str = "date") -> DataFrame:

@@ -20,11 +20,15 @@ def test_study_fixes_prune_dates_and_push_the_box(spark, sf0001):
     assert "GreaterThanOrEqual(lon,-96.0266)" in text and "LessThanOrEqual(lat,30.2409)" in text
 
 
-def test_fix_building_aggregates_before_the_shuffle(spark, sf0001):
+def test_fix_building_hashes_raw_pings_before_the_shuffle(spark, sf0001):
     run = ResilienceRun(spark, sf0001)
-    plan = _plan(bucket_pings(run.pings))
-    assert "partial_" in plan or "PartialMerge" in plan or "HashAggregate" in plan
     text = _formatted(bucket_pings(run.pings))
+    # the aggregation right above the scan is a hash aggregation: raw pings are never sorted
+    lines = [ln.strip() for ln in text.split("== Physical Plan ==")[1].split("\n\n")[0].splitlines()]
+    ops = [ln.split("+- ")[-1].split(" (")[0] for ln in lines if "(" in ln]
+    scan = max(i for i, op in enumerate(ops) if op.startswith("Scan"))
+    first_agg = max(i for i, op in enumerate(ops[:scan]) if "Aggregate" in op)
+    assert ops[first_agg] == "HashAggregate"
     assert "ReadSchema: struct<id:bigint,ad_id:string,country_code:string,device_make:string," in text
 
 
