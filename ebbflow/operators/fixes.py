@@ -38,9 +38,13 @@ NANO = 1_000_000_000
 
 
 def coordinate_units(c) -> Column:
-    """A coordinate in whole nanodegrees, so sums are exact long arithmetic."""
+    """A coordinate in whole nanodegrees, so sums are exact long arithmetic.
+
+    NaN and values beyond any coordinate range count as missing.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c * F.lit(float(NANO))).cast("long")
+    valid = ~F.isnan(c) & (F.abs(c) <= F.lit(1e6))
+    return F.when(valid, F.round(c * F.lit(float(NANO))).cast("long"))
 
 
 def units_mean(total, count, decimals: int = 6) -> Column:
@@ -78,8 +82,8 @@ def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
                      normalize_device_id("ad_id").alias("ad_id"),
                      "longitude", "latitude", "id", "country_code", "device_make"))
     combos = keyed.groupBy("ts", "ad_id", "country_code", "device_make").agg(
-        F.sum(coordinate_units("longitude")).alias("_slon"), F.count("longitude").alias("_nlon"),
-        F.sum(coordinate_units("latitude")).alias("_slat"), F.count("latitude").alias("_nlat"),
+        F.sum(coordinate_units("longitude")).alias("_slon"), F.count(coordinate_units("longitude")).alias("_nlon"),
+        F.sum(coordinate_units("latitude")).alias("_slat"), F.count(coordinate_units("latitude")).alias("_nlat"),
         F.count("id").alias("_act"))
     fixes = combos.groupBy("ts", "ad_id").agg(
         F.sum("_slon").alias("_slon"), F.sum("_nlon").alias("_nlon"),

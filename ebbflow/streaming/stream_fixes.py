@@ -32,8 +32,8 @@ def _partials(pings: DataFrame) -> DataFrame:
     keyed = pings.select(window_start("timestamp").alias("ts"), normalize_device_id("ad_id").alias("ad_id"),
                          "longitude", "latitude", "id", "country_code", "device_make")
     return keyed.groupBy("ts", "ad_id").agg(
-        F.sum(coordinate_units("longitude")).alias("slon"), F.count("longitude").alias("nlon"),
-        F.sum(coordinate_units("latitude")).alias("slat"), F.count("latitude").alias("nlat"),
+        F.sum(coordinate_units("longitude")).alias("slon"), F.count(coordinate_units("longitude")).alias("nlon"),
+        F.sum(coordinate_units("latitude")).alias("slat"), F.count(coordinate_units("latitude")).alias("nlat"),
         F.count("id").alias("activity"), F.min("country_code").alias("country"),
         F.min("device_make").alias("make"))
 

@@ -366,3 +366,9 @@ def test_micro_cluster_ward_recovers_planted_groups(spark, tmp_path):
     assert len(got) == 120 and len(set(got.values())) == 4
     for i in range(4):
         assert len({got[f"p{i:02d}{j:02d}"] for j in range(30)}) == 1
+
+
+def test_bucket_pings_treats_nan_coordinates_as_missing(spark):
+    rows = [ping(1, "ab", D(2017, 8, 1, 0, 1), float("nan"), 29.0), ping(2, "ab", D(2017, 8, 1, 0, 2), -95.5, 29.2)]
+    got = fixes.bucket_pings(spark.createDataFrame(rows, PING_SCHEMA)).collect()
+    assert len(got) == 1 and (got[0].lon, got[0].lat, got[0].activity) == (-95.5, 29.1, 2)
