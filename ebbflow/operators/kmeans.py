@@ -58,7 +58,7 @@ def fit_kmeans(points: DataFrame, vec: str, k: int, seed: int = 1987, restarts:
     data = points.withColumn("_features", array_to_vector(F.col(vec))).persist()
     best, best_cost = None, None
     for i in range(max(restarts, 1)):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="_features",
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="_features",
                        predictionCol="cluster").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best_cost:
