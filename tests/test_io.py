@@ -42,3 +42,13 @@ def test_read_attributes_uses_the_label_row(spark, tmp_path):
     df = read_attributes(spark, str(path), ["Id", "Id2", "Households"], label_row=True)
     assert sorted(tuple(r) for r in df.collect()) == [("8600000US77002", "77002", "120"),
                                                       ("8600000US77003", "77003", "(X)")]
+
+
+def test_headerless_ping_csv_reads_with_the_fixed_schema(spark, sf0001, tmp_path):
+    from ebbflow.sources.tables import PING_SCHEMA, read_pings
+    pings = read_pings(spark, f"{sf0001}/pings.parquet").limit(200)
+    path = str(tmp_path / "feed")
+    pings.write.mode("overwrite").option("header", "false").csv(path)
+    back = read_pings(spark, path, fmt="csv")
+    assert back.schema == PING_SCHEMA
+    assert back.count() == 200 and back.filter("ingest_date IS NULL").count() == 0
