@@ -372,3 +372,18 @@ def test_bucket_pings_treats_nan_coordinates_as_missing(spark):
     rows = [ping(1, "ab", D(2017, 8, 1, 0, 1), float("nan"), 29.0), ping(2, "ab", D(2017, 8, 1, 0, 2), -95.5, 29.2)]
     got = fixes.bucket_pings(spark.createDataFrame(rows, PING_SCHEMA)).collect()
     assert len(got) == 1 and (got[0].lon, got[0].lat, got[0].activity) == (-95.5, 29.1, 2)
+
+
+def test_quarantine_splits_every_row_once(spark):
+    from ebbflow.operators.validation import split_pings
+    rows = [ping(1, "ab", D(2017, 8, 1, 0, 1), -95.0, 29.0),
+            ping(2, "00000000-0000-0000-0000-000000000000", D(2017, 8, 1), -95.0, 29.0),
+            ping(3, "ab", None, 0.0, 0.0),
+            ping(None, None, D(2017, 8, 1), None, 29.0)]
+    df = spark.createDataFrame(rows, PING_SCHEMA)
+    clean, bad = split_pings(df)
+    assert clean.count() + bad.count() == df.count()
+    got = {r.id: sorted(r.failed_checks) for r in bad.collect()}
+    assert got == {2: ["bad_device"], 3: ["bad_position", "null_time"],
+                   None: ["bad_device", "bad_position", "null_id"]}
+    assert [r.id for r in clean.collect()] == [1]
