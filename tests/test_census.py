@@ -31,3 +31,14 @@ def test_zscores_ignore_nulls(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], "k string, x double")
     got = {r.k: r.z for r in census.zscores(df, "k", ["x"]).collect()}
     assert got == {"a": -1.0, "b": 1.0, "c": None}
+
+
+def test_damage_by_group_counts_each_tract_once(spark):
+    from ebbflow.operators.damage import damage_by_group
+    labels = spark.createDataFrame([("c1", 0), ("c2", 0), ("c3", 1), ("c4", 1)], "cell_id string, label int")
+    grid = spark.createDataFrame([("c1", 0.5, "T1"), ("c2", 0.5, "T1"), ("c3", 0.5, "T2"), ("c3", 0.5, "T3"),
+                                  ("c4", 0.5, None)], "cell_id string, pct_res double, geoid_data string")
+    dmg = spark.createDataFrame([("T1", 10.0, 100), ("T1", 5.0, 100), ("T2", 2.0, 50), ("T2", None, 50)],
+                                "geoid_data string, damage_ct double, households long")
+    got = {r.label: (r.cells, r.tracts, r.rate) for r in damage_by_group(labels, grid, dmg).collect()}
+    assert got == {0: (2, 1, 15.0 / 100), 1: (1, 1, 2.0 / 50)}
