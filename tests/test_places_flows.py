@@ -115,3 +115,16 @@ def test_rank_sample_is_repeatable(spark):
     assert set(per) == {1, 2, 3}
     sd = (3000 * 0.05 * 0.95) ** 0.5
     assert all(abs(c - 150) < 4 * sd for c in per.values())
+
+
+def test_distance_distribution_bins(spark):
+    rows = [("a", -95.0, 29.0, -95.0, 30.0, 1), ("b", -95.0, 29.0, -94.0, 29.0, 1), ("c", -95.0, 29.0, -95.0, 29.0, 1),
+            ("d", -95.0, 29.0, -97.7, 30.3, 2)]
+    od = spark.createDataFrame(rows, "ad_id string, x_o double, y_o double, x_d double, y_d double, loc_d int")
+    out = flows.distance_distribution(od, bins=36).collect()
+    zone1 = [r for r in out if r.zone == 1]
+    zone2 = [r for r in out if r.zone == 2]
+    assert len(zone1) == 36 and len(zone2) == 36
+    assert sum(r["count"] for r in zone1) == 2            # the zero-distance row has no log
+    assert [r["count"] for r in sorted(zone2, key=lambda r: r.bin)][0] == 1   # a zero-width range is bin 0
+    assert zone1[0].mean_km > 0
