@@ -30,6 +30,7 @@ from ebbflow.llm.components import connected_components, local_components
 
 BANDS, ROWS, STEP = 32, 5, 32
 HASHES = BANDS * ROWS
+SLOTS = 1 << 20
 FEATURES = "doc_id bigint, digest binary, bands array<bigint>, signature binary"
 
 
@@ -196,7 +197,10 @@ def ngram_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: f
     firsts = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     groups = connected_components(likely_links(firsts, threshold, tolerance, 2 * block), folder, "likely")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = (docs.select(F.col("doc_id").cast("bigint"), "text").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    # a fixed number of slots, so small enough to broadcast, keeps most texts without a partner out of the shuffle
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)))
+    wanted = groups.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
+    members = (texts.join(F.broadcast(wanted), "slot", "left_semi").drop("slot").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
                .join(classes.select(F.col("first").alias("doc_id"), "copies"), "doc_id").join(sizes, "component"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

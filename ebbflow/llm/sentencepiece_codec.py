@@ -75,19 +75,19 @@ def encode_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     without any space is slow.
     """
     marked = F.concat(F.lit(_SPACE), F.translate("text", " ", _SPACE))
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    places = rows.filter("text <> ''").select(
-        "row", F.posexplode(F.regexp_extract_all(marked, F.lit(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"), 0)).alias("place", "word"))
-    found = (places.join(encode_words(places.select("word").distinct(), pieces), "word").groupBy("row")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("words")))
-    return (rows.select("doc_id", "row").join(found, "row", "left")
-            .select("doc_id", F.coalesce(F.flatten("words.ids"), F.array().cast("array<int>")).alias("ids")))
+    words = F.regexp_extract_all(F.when(F.col("text") != "", marked), F.lit(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"), 0)
+    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    places = rows.select("doc_id", "row", F.posexplode_outer(words).alias("place", "word"))
+    coded = encode_words(places.filter("word is not null").select("word").distinct(), pieces)
+    found = F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("place", "ids"))))
+    return places.join(coded, "word", "left").groupBy("row", "doc_id").agg(F.flatten(found["ids"]).alias("ids")).drop("row")
 
 
 def decode_ids(coded: DataFrame, pieces: DataFrame) -> DataFrame:
     """The text of each row of ids: ``doc_id, text``; no ids give an empty text."""
-    rows = coded.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
-    text = F.decode(F.unhex(F.array_join(F.sort_array(F.collect_list(F.struct("place", "utf8")))["utf8"], "")), "UTF-8")
-    found = (rows.select("row", F.posexplode("ids").alias("place", "id")).join(F.broadcast(pieces.select("id", "utf8")), "id")
-             .groupBy("row").agg(F.substr(text, F.lit(2)).alias("text")))
-    return rows.select("doc_id", "row").join(found, "row", "left").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = coded.select("doc_id", "ids").withColumn("row", F.monotonically_increasing_id())
+    places = rows.select("doc_id", "row", F.posexplode_outer("ids").alias("place", "id"))
+    found = F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("place", "utf8"))))
+    text = F.substr(F.decode(F.unhex(F.array_join(found["utf8"], "")), "UTF-8"), F.lit(2))  # without the first space
+    return (places.join(F.broadcast(pieces.select("id", "utf8")), "id", "left").groupBy("row", "doc_id")
+            .agg(text.alias("text")).drop("row"))

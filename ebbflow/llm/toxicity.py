@@ -114,10 +114,10 @@ def _dictionary(words: list[tuple[int, str]]) -> bytes:
 
 
 def train(sample: list[tuple[int, str]], counts: dict[int, int], seed: int = 5) -> ToxicityModel | None:
-    """Fit dictionaries and evidence on two thirds of the texts, and the logistic function on the rest."""
+    """Fit dictionaries and evidence on four fifths of the texts, and the logistic function on the rest."""
     order = np.random.default_rng(seed).permutation(len(sample))
     sample = [sample[i] for i in order]
-    learn, rest = sample[len(sample) // 3:], sample[:len(sample) // 3]
+    learn, rest = sample[len(sample) // 5:], sample[:len(sample) // 5]
     if any(len({t for t, _ in part}) < 2 for part in (learn, rest)):
         return None
     found, size = (Counter(), Counter()), Counter(t for t, _ in learn)
