@@ -54,13 +54,20 @@ def tract_geoid(tract, prefix: str, width: int = 6) -> Column:
     return F.concat(F.lit(prefix), F.when(F.length(t) >= width, t).otherwise(F.lpad(t, width, "0")))
 
 
+def plain_decimal(value, decimals: int) -> Column:
+    """A number rounded half-even and written without an exponent; at least one decimal stays."""
+    rounded = F.bround(_c(value), decimals)
+    text = F.regexp_replace(rounded.cast(f"decimal(38,{decimals})").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.coalesce(text, rounded.cast("string"))  # NaN and numbers beyond the decimal type
+
+
 def format_mean_std(mean, std, decimals: int = 4) -> Column:
     """Text ``mean (std)`` with both rounded half-even to ``decimals`` places.
 
     A missing deviation (a group of one) is written ``nan``.
     """
-    return F.concat(F.bround(_c(mean), decimals).cast("string"), F.lit(" ("),
-                    F.coalesce(F.bround(_c(std), decimals).cast("string"), F.lit("nan")), F.lit(")"))
+    return F.concat(plain_decimal(mean, decimals), F.lit(" ("),
+                    F.coalesce(plain_decimal(std, decimals), F.lit("nan")), F.lit(")"))
 
 
 def recode(c, mapping: dict, default=None) -> Column:

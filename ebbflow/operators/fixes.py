@@ -58,7 +58,9 @@ def units_mean(total, count, decimals: int = 6) -> Column:
     count = F.col(count) if isinstance(count, str) else count
     step = NANO // (10 ** decimals)
     big = "decimal(38,0)"
-    mag = F.floor((F.abs(total).cast(big) * 2 + count.cast(big) * step) / (count.cast(big) * (2 * step)))
+    doubled = (F.abs(total).cast(big) * 2 + count.cast(big) * step).cast(big)
+    unit = (count.cast(big) * (2 * step)).cast(big)
+    mag = (doubled - doubled % unit) / unit  # exact: a plain decimal division would round
     return F.when(count > 0, F.signum(total) * mag.cast("double") / F.lit(float(10 ** decimals)))
 
 

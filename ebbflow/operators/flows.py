@@ -148,6 +148,13 @@ def flow_shares(crosstab: DataFrame, total: str = "Total") -> DataFrame:
     return c.select("label_o", "label_d", (F.col("weight") / F.sum("weight").over(w)).alias("share"))
 
 
+def log_distances(od: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """``zone, v``: log10 of the km travelled by each device that moved, for destination zones 1..3."""
+    km = haversine_km("x_o", "y_o", "x_d", "y_d", study.earth_radius_km)
+    return (od.filter(F.col("loc_d").isin(1, 2, 3)).select(F.col("loc_d").cast("int").alias("zone"), km.alias("km"))
+            .filter("km > 0").select("zone", F.log10("km").alias("v")))
+
+
 def distance_distribution(od: DataFrame, bins: int = 36, study: Study = DEFAULT) -> DataFrame:
     """Per destination zone 1..3: mean km travelled and a histogram of log10 km over its own range."""
     d = od.filter(F.col("loc_d").isin(1, 2, 3)).select(

@@ -152,15 +152,18 @@ def recovery_times(trend: DataFrame, study: Study = DEFAULT, tolerance: float =
     earlier date); the cell has recovered on the first later date whose trend is
     at least ``-tolerance`` (within that share of its pre-event average).
     ``days_to_recover`` counts from the start of the impact window and is null
-    for a cell that has not recovered by the end of the series.
+    for a cell that has not recovered by the end of the series.  A cell that never
+    fell below ``-tolerance`` has nothing to recover from: 0 days and no date.
     """
     i0, i1 = study.impact_window
     inside = trend.filter(F.col("date").between(F.lit(i0), F.lit(i1)))
     low = inside.groupBy("cell_id").agg(F.min(F.struct("trend", "date")).alias("_low"))
     low = low.select("cell_id", F.col("_low.trend").alias("depth"), F.col("_low.date").alias("depth_date"))
     later = trend.join(low, "cell_id").filter(
-        (F.col("date") > F.col("depth_date")) & (F.col("trend") >= F.lit(-tolerance)))
+        (F.col("depth") < F.lit(-tolerance)) & (F.col("date") > F.col("depth_date"))
+        & (F.col("trend") >= F.lit(-tolerance)))
     first = later.groupBy("cell_id").agg(F.min("date").alias("recovery_date"))
     out = low.join(first, "cell_id", "left")
     return out.select("cell_id", "depth", "depth_date", "recovery_date",
-                      F.datediff("recovery_date", F.lit(i0)).alias("days_to_recover"))
+                      F.when(F.col("depth") >= F.lit(-tolerance), 0)
+                      .otherwise(F.datediff("recovery_date", F.lit(i0))).alias("days_to_recover"))

@@ -62,26 +62,25 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
                   F.when(varx > 0, F.regr_intercept(y, x)).alias("intercept"))
 
 
-def kernel_density(df: DataFrame, value: str, points: int = 100) -> DataFrame:
+def kernel_density(df: DataFrame, value: str, points: int = 100, by: str | None = None) -> DataFrame:
     """Gaussian density on an even grid from ``min - 3h`` to ``max + 3h``, Scott's bandwidth.
 
-    ``h = s * n^(-1/5)`` with ``s`` the sample deviation.  Every value adds its
-    kernel at all grid points, and the grid sums are a partial aggregation.
+    ``h = s * n^(-1/5)`` with ``s`` the sample deviation.  With ``by``, every group gets
+    a curve from its own values only.  Fewer than two different values give no rows.
+    Every value adds its kernel at all grid points, and the grid sums are a partial
+    aggregation.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-                     F.min("v").alias("lo"), F.max("v").alias("hi"))
-    n = stats.select("n").scalar()
-    h = stats.select(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    lo = stats.select("lo").scalar() - 3 * h
-    hi = stats.select("hi").scalar() + 3 * h
-    step = (hi - lo) / (points - 1)
-    grid = vals.select("v", F.posexplode(F.array_repeat(F.lit(0), points)).alias("i", "_z"))
-    g = lo + F.col("i") * step
-    k = F.exp(-F.pow((g - F.col("v")) / h, 2) / 2) / (h * math.sqrt(2 * math.pi))
-    dens = grid.groupBy("i").agg(F.sum(k).alias("_s"))
-    return dens.select(F.col("i").cast("int"), (lo + F.col("i") * step).alias("g"),
-                       (F.col("_s") / n).alias("density"))
+    group = F.lit(0) if by is None else F.col(by)
+    vals = df.filter(F.col(value).isNotNull()).select(group.alias("_by"), F.col(value).cast("double").alias("v"))
+    h = F.stddev_samp("v") * F.pow(F.count(F.lit(1)).cast("double"), F.lit(-0.2))
+    stats = (vals.groupBy("_by").agg(F.count(F.lit(1)).alias("n"), h.alias("h"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+             .filter("hi > lo").select("_by", "n", "h", (F.col("lo") - 3 * F.col("h")).alias("lo"),
+                                       ((F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)).alias("step")))
+    grid = vals.join(stats, "_by").withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    g = F.col("lo") + F.col("i") * F.col("step")
+    k = F.exp(-F.pow((g - F.col("v")) / F.col("h"), 2) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
+    out = grid.groupBy("_by", "i").agg(F.first(g).alias("g"), (F.sum(k) / F.first("n")).alias("density"))
+    return out.select(*([] if by is None else [F.col("_by").alias(by)]), "i", "g", "density")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

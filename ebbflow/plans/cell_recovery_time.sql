@@ -116,9 +116,10 @@ trend AS (
 ),
 rec AS (
   SELECT l.cell_id, min(t.date) AS recovery_date
-  FROM low l JOIN trend t ON t.cell_id = l.cell_id AND t.date > l.depth_date AND t.trend >= -0.1
+  FROM low l JOIN trend t ON t.cell_id = l.cell_id AND t.date > l.depth_date AND t.trend >= -0.1 AND l.depth < -0.1
   GROUP BY l.cell_id
 )
 SELECT l.cell_id, l.depth, l.depth_date, r.recovery_date,
-       CAST(r.recovery_date - DATE '2017-08-22' AS INTEGER) AS days_to_recover
+       CASE WHEN l.depth >= -0.1 THEN 0
+            ELSE CAST(r.recovery_date - DATE '2017-08-22' AS INTEGER) END AS days_to_recover
 FROM low l LEFT JOIN rec r ON l.cell_id = r.cell_id

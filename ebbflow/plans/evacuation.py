@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.config import CENSUS_COLUMNS, DEFAULT, Study
 from ebbflow.functions.geo import cell_id
-from ebbflow.operators import census, flows, trajectories
+from ebbflow.operators import census, flows, stats, trajectories
 from ebbflow.operators.census import cell_tracts
 from ebbflow.plans.places import PlacesRun
 
@@ -152,6 +152,12 @@ def evacuation_distance_distribution(spark: SparkSession, data_dir: str, study:
                                        36, study)
 
 
+def evacuation_distance_density(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
+    """Smoothed density of log10 of the distance travelled, one curve per destination zone."""
+    od = _run(spark, data_dir, study, "evacuation_distance_density").od
+    return stats.kernel_density(flows.log_distances(od, study), "v", 100, by="zone").orderBy("zone", "i")
+
+
 def evacuee_census_profile(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Mean and sample deviation of home-tract census features per destination zone."""
     f = _run(spark, data_dir, study, "evacuee_census_profile").evacuee_features

@@ -244,10 +244,11 @@ def place_rank_sample(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 
 def place_type_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
-    """Places of each type and homes of each type."""
+    """Places of each type and homes of each type, largest first."""
     r = PlacesRun(spark, data_dir, study, "place_type_counts")
     p = r.typed.filter(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.lit("places").alias("measure"), "type", "count")
     h = r.homes.filter(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.lit("homes").alias("measure"), "type", "count")
-    return p.unionByName(h).select("measure", F.col("type").cast("int"), "count")
+    return (p.unionByName(h).select("measure", F.col("type").cast("int"), "count")
+            .orderBy(F.desc("count"), "measure", "type"))

@@ -32,11 +32,23 @@ def committed_days(spark: SparkSession, log_dir: str) -> set[dt.date]:
     return {dt.date.fromisoformat(n[:-5]) for n in fs.list_names(spark, log_dir) if n.endswith(".done")}
 
 
+def _replace_dates(spark: SparkSession, stage: str, table: str) -> None:
+    """Overwrite the date folders of the fix table that the staged rows cover."""
+    (spark.read.parquet(stage).select(*FIX_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
+
+
 def merge_day(spark: SparkSession, pings: DataFrame, table: str, log_dir: str, day: dt.date,
               staging: str) -> bool:
     """Merge one ingestion day into the fix table at ``table``; False when already committed."""
     if day in committed_days(spark, log_dir):
         return False
+    stage, staged = os.path.join(staging, f"day={day}"), os.path.join(log_dir, f"{day}.staged")
+    if fs.exists(spark, staged):
+        # a run stopped while it replaced date folders: the staged rows hold all that belongs there
+        _replace_dates(spark, stage, table)
+        fs.write_text(spark, os.path.join(log_dir, f"{day}.done"), str(day))
+        return True
     batch = pings.filter(F.col("ingest_date") == F.lit(day))
     touched = _keys(batch).distinct().persist()
     dates = [r[0] for r in touched.select(F.to_date("_ws")).distinct().collect()]
@@ -60,11 +72,9 @@ def merge_day(spark: SparkSession, pings: DataFrame, table: str, log_dir: str, d
             tk = touched.withColumnRenamed("_dev", "_d2").withColumnRenamed("_ws", "_w2")
             keep = old.join(tk, old["ad_id"].eqNullSafe(tk["_d2"]) & (old["ts"] == tk["_w2"]), "left_anti")
             parts = keep.select(*FIX_COLUMNS).unionByName(fresh)
-        stage = os.path.join(staging, f"day={day}")
         parts.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).select(*FIX_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(table))
+        fs.write_text(spark, staged, str(day))
+        _replace_dates(spark, stage, table)
     touched.unpersist()
     fs.write_text(spark, os.path.join(log_dir, f"{day}.done"), str(day))
     return True

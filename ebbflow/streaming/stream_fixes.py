@@ -98,7 +98,8 @@ class FixStream:
         merged = spark.read.parquet(os.path.join(folder, "all"))
         if newest is not None:
             cutoff = F.date_sub(F.lit(newest), self.lateness)
-            final, still = merged.filter(F.to_date("ts") <= cutoff), merged.filter(F.to_date("ts") > cutoff)
+            # pings of the newest day may still come, and they reach back to the cutoff date itself
+            final, still = merged.filter(F.to_date("ts") < cutoff), merged.filter(F.to_date("ts") >= cutoff)
         else:
             final, still = merged.limit(0), merged
         _finish(final).write.mode("overwrite").parquet(os.path.join(self.path("fixes"), f"epoch={epoch}"))

@@ -79,6 +79,11 @@ def test_tract_geoid_pads_but_never_cuts(spark):
     assert got == ["14000US48201004200", "14000US482011234567"]
 
 
+def test_format_mean_std_writes_small_and_large_numbers_without_exponent(spark):
+    got = one(spark, format_mean_std("m", "s"), [(0.0004, 0.0009), (12345678.5, 10.0)], "m double, s double")
+    assert list(got) == ["0.0004 (0.0009)", "12345678.5 (10.0)"]
+
+
 def test_format_mean_std(spark):
     got = one(spark, format_mean_std("m", "s"), [(0.5, 0.1), (2.00005, None)], "m double, s double")
     assert got == ["0.5 (0.1)", "2.0 (nan)"]

@@ -285,8 +285,10 @@ def test_recovery_time_of_a_planted_dip(spark):
     values = [0.0, 0.0, -0.2, -0.8, -0.5, -0.3, -0.05, 0.1]
     rows = [("c", dt.date(2017, 8, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)]
     rows += [("flat", dt.date(2017, 8, 1) + dt.timedelta(days=i), -0.5) for i in range(8)]
+    rows += [("calm", dt.date(2017, 8, 1) + dt.timedelta(days=i), -0.05) for i in range(8)]
     df = spark.createDataFrame(rows, "cell_id string, date date, trend double")
     got = {r.cell_id: r for r in resilience.recovery_times(df, s).collect()}
+    assert got["calm"].recovery_date is None and got["calm"].days_to_recover == 0
     assert got["c"].depth == -0.8 and got["c"].depth_date == dt.date(2017, 8, 4)
     assert got["c"].recovery_date == dt.date(2017, 8, 7) and got["c"].days_to_recover == 4
     assert got["flat"].depth_date == dt.date(2017, 8, 3) and got["flat"].recovery_date is None

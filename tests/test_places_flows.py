@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ebbflow.config import DEFAULT
@@ -128,3 +129,12 @@ def test_distance_distribution_bins(spark):
     assert sum(r["count"] for r in zone1) == 2            # the zero-distance row has no log
     assert [r["count"] for r in sorted(zone2, key=lambda r: r.bin)][0] == 1   # a zero-width range is bin 0
     assert zone1[0].mean_km > 0
+
+
+def test_a_density_by_group_uses_the_groups_own_values_only(spark):
+    rows = [(1, 0.0), (1, 1.0), (1, 4.0), (2, 10.0), (2, 11.0), (3, 5.0), (3, 5.0)]
+    df = spark.createDataFrame(rows, "zone int, z double")
+    both = {(r.zone, r.i): (r.g, r.density) for r in stats.kernel_density(df, "z", 20, by="zone").collect()}
+    assert {zone for zone, _ in both} == {1, 2}  # zone 3 has one value only
+    alone = stats.kernel_density(df.filter("zone = 1"), "z", 20).collect()
+    assert len(alone) == 20 and all(both[1, r.i] == pytest.approx((r.g, r.density)) for r in alone)

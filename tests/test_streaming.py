@@ -8,7 +8,7 @@ from ebbflow.operators.fixes import bucket_pings
 from ebbflow.operators.validation import late_flag
 from ebbflow.sources.tables import PING_SCHEMA
 from ebbflow.streaming.incremental import committed_days, run_incremental
-from ebbflow.streaming.stream_fixes import stream_fixes
+from ebbflow.streaming.stream_fixes import FixStream, stream_fixes
 
 D = dt.datetime
 
@@ -65,7 +65,6 @@ def test_stream_equals_batch_of_timely_pings_across_a_restart(spark, tmp_path):
     days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(pings, landing, days[:3])
-    from ebbflow.streaming.stream_fixes import FixStream
     FixStream(spark, landing, out).run()
     _land(pings, landing, days[3:])
     got = stream_fixes(spark, landing, out)
@@ -73,3 +72,24 @@ def test_stream_equals_batch_of_timely_pings_across_a_restart(spark, tmp_path):
     assert _same(got, bucket_pings(timely))
     late = spark.read.parquet(os.path.join(out, "late"))
     assert late.count() == pings.count() - timely.filter(timely.timestamp.isNotNull()).count()
+
+
+def test_a_day_split_over_triggers_gives_one_row_per_window(spark, tmp_path):
+    ping = (1, "app", "dev-a", "idfa", "US", "x", "m", "ios", "1", 29.0, -95.0, D(2017, 8, 1, 3), "ip", 1.0, "1", True,
+            dt.date(2017, 8, 3))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i in (1, 2):
+        rows = spark.createDataFrame([(i, *ping[1:])], PING_SCHEMA)
+        rows.write.mode("append").partitionBy("ingest_date").parquet(landing)
+        got = stream_fixes(spark, landing, out) if i == 2 else FixStream(spark, landing, out).run()
+    assert [r.activity for r in got.collect()] == [2]
+
+
+def test_a_merge_stopped_while_replacing_a_date_loses_nothing(spark, tmp_path):
+    pings, folder = _feed(spark), str(tmp_path / "inc")
+    days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
+    run_incremental(spark, pings, folder, days[:3])
+    # the state after a stop: the old folder is gone, the new one is not there, the day is not committed
+    os.rename(os.path.join(folder, "fixes", f"date={days[2]}"), str(tmp_path / "gone"))
+    os.rename(os.path.join(folder, "_commits", f"{days[2]}.done"), str(tmp_path / "marker"))
+    assert _same(run_incremental(spark, pings, folder), bucket_pings(pings))
