@@ -123,7 +123,10 @@ def train(sample: list[tuple[str, str]], dimensions: int = 8, epochs: int = 6, s
 
 
 def _calibrate(model: LanguageModel, kept: list[tuple[int, bytes]]) -> None:
-    """Temperature with the smallest loss, and the confidence that all but 1 in 1000 right answers reach."""
+    """Temperature with the smallest loss, and the confidence that all but 1 in 1000 right answers reach.
+
+    Only predictions hardly better than a guess are rejected: texts that mix languages stay.
+    """
     if not kept:
         return
     data = [d[:200] for _, d in kept]
@@ -136,7 +139,8 @@ def _calibrate(model: LanguageModel, kept: list[tuple[int, bytes]]) -> None:
     confidence = model.confidence(logits)
     right = confidence.argmax(axis=1) == target
     if right.any():
-        model.least_confidence = float(min(0.5, np.quantile(confidence.max(axis=1)[right], 0.001)))
+        guess = 1.2 / max(2, len(model.languages))
+        model.least_confidence = float(min(guess, np.quantile(confidence.max(axis=1)[right], 0.001)))
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 500,
