@@ -103,7 +103,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: dict[int, int
     share = F.when(F.col("toxic") == 1, 2.0 ** 30 * per_class[1] / counts.get(1, 1)).otherwise(
         2.0 ** 30 * per_class[0] / counts.get(0, 1))
     start = F.lit(1) + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int")
-    rows = (docs.select("doc_id", "text").filter("text is not null").join(known.filter(draw < share), "doc_id")
+    # the sample's ids are bounded by per_class, so they go to the texts and not the other way round
+    rows = (docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(known.filter(draw < share)), "doc_id")
             .select("toxic", F.substring("text", start, F.lit(max_chars)).alias("text"))
             .limit(2 * sum(per_class.values())).collect())
     return sorted((r["toxic"], r["text"]) for r in rows), counts
