@@ -7,12 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm.common import read, session, work_folder, written
+from ebbflow.llm.common import read, session, work_folder
 from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
 from ebbflow.llm.ngram_join import ngram_join
 from ebbflow.llm.packing import pack_documents
-from ebbflow.llm.sentencepiece_codec import decode_ids, encode_texts, piece_table
+from ebbflow.llm.sentencepiece_codec import decoded, encode_texts, piece_table
 from ebbflow.llm.token_store import stored_documents, write_token_store
 from ebbflow.llm.top_k import top_k
 from ebbflow.llm.toxicity import score_toxicity
@@ -70,10 +70,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and checksum of each document's SentencePiece ids, and whether decoding gives its text again."""
-    docs, pieces = read(spark, data_dir, "documents"), piece_table(spark)
-    coded = written(encode_texts(docs, pieces), work_folder(spark, "sentencepiece"), "ids")
-    decoded = decode_ids(coded, pieces).select("doc_id", F.xxhash64("text").alias("again"))
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("before"))
-    return (coded.select("doc_id", F.size("ids").alias("n_tokens"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"))
-            .join(decoded, "doc_id").join(texts, "doc_id")
-            .select("doc_id", "n_tokens", "ids_crc32", (F.col("again") == F.col("before")).alias("restored")))
+    pieces = piece_table(spark)
+    coded = encode_texts(read(spark, data_dir, "documents"), pieces)
+    return coded.select("doc_id", F.size("ids").alias("n_tokens"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"),
+                        (decoded(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))).alias("restored"))

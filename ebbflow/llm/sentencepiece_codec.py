@@ -5,17 +5,26 @@ encoded once: its substrings of bounded length are joined with the piece table,
 leaves the edges of a lattice; the edges are grouped by word; and a fold over them
 merges neighbours, best piece first, until no piece joins two of them.  For a BPE
 model this, not the path with the largest sum of scores, is what the model means.
-The words' ids are then joined back to their places in the texts.
+
+Texts are dealt into chunks of a few megabytes.  A word crosses the network once for
+each chunk that holds it, not once for each place, and meets the chunk's texts there.
 """
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbflow.llm.common import work_folder, written
 from ebbflow.llm.token_ids import tokenizer_file
 
+CHUNK_BYTES = 1 << 23
 _SPACE = "▁"  # stands for a space in pieces
+_WORD = f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"
 
 
 def piece_table(spark: SparkSession, model: str | None = None) -> DataFrame:
@@ -67,27 +76,52 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return lattice.select("word", coded.alias("ids"))
 
 
+def _chunked(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, chunk``, written once: rows of one chunk come from one task and hold about ``CHUNK_BYTES``."""
+    rows = docs.select("doc_id", "text", F.spark_partition_id().alias("part"), F.octet_length("text").alias("bytes"))
+    rows = written(rows, work_folder(docs.sparkSession, "sentencepiece"), "texts")
+    largest = rows.groupBy("part").agg(F.sum("bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+    slices = largest // CHUNK_BYTES + 1
+    chunk = F.col("part").cast("bigint") * slices + F.pmod(F.xxhash64("doc_id"), F.lit(slices))
+    return rows.select("doc_id", "text", chunk.alias("chunk"))
+
+
+def _look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of each text of a chunk, from the ids of the chunk's words."""
+    row = {word: i for i, word in enumerate(words["word"].to_pylist())}
+    found = [np.fromiter((row[w] for w in re.findall(_WORD, _SPACE + text.as_py().replace(" ", _SPACE))), np.int64)
+             if text.is_valid and text.as_py() else np.zeros(0, np.int64) for text in texts["text"]]
+    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(c.cast(pa.list_(pa.int32())) for c in words["ids"].chunks)])
+    taken = ids.take(pa.array(np.concatenate(found)))
+    ends = np.asarray(taken.offsets)[np.cumsum([0, *map(len, found)])]
+    return pa.table({"doc_id": texts["doc_id"], "text": texts["text"],
+                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())})
+
+
 def encode_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each document's ids: ``doc_id, ids``, one row per input row.
+    """Each document's ids: ``doc_id, text, ids``, one row per input row.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
     text has no ids.  The cost of a word grows with the cube of its length, so text
     without any space is slow.
     """
+    texts = _chunked(docs)
     marked = F.concat(F.lit(_SPACE), F.translate("text", " ", _SPACE))
-    words = F.regexp_extract_all(F.when(F.col("text") != "", marked), F.lit(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"), 0)
-    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    places = rows.select("doc_id", "row", F.posexplode_outer(words).alias("place", "word"))
-    coded = encode_words(places.filter("word is not null").select("word").distinct(), pieces)
-    found = F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("place", "ids"))))
-    return places.join(coded, "word", "left").groupBy("row", "doc_id").agg(F.flatten(found["ids"]).alias("ids")).drop("row")
+    words = F.array_distinct(F.regexp_extract_all(marked, F.lit(_WORD), 0))
+    held = texts.filter("text != ''").select(F.col("chunk").alias("held_by"), F.explode(words).alias("word")).distinct()
+    coded = held.join(encode_words(held.select("word").distinct(), pieces), "word")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, ids array<int>"
+    return texts.groupBy("chunk").cogroup(coded.groupBy("held_by")).applyInArrow(_look_up, schema)
+
+
+def decoded(ids: Column, pieces: DataFrame) -> Column:
+    """The text that the ids stand for; no ids give an empty text, null gives null."""
+    utf8 = {r["id"]: r["utf8"] for r in pieces.select("id", "utf8").collect()}  # the vocabulary bounds it
+    table = F.split(F.lit(" ".join(utf8.get(i, "") for i in range(max(utf8) + 1))), " ")
+    joined = F.array_join(F.transform(ids, lambda i: F.try_element_at(table, i + 1)), "")
+    return F.substr(F.decode(F.unhex(joined), "UTF-8"), F.lit(2))  # without the first space
 
 
 def decode_ids(coded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The text of each row of ids: ``doc_id, text``; no ids give an empty text."""
-    rows = coded.select("doc_id", "ids").withColumn("row", F.monotonically_increasing_id())
-    places = rows.select("doc_id", "row", F.posexplode_outer("ids").alias("place", "id"))
-    found = F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("place", "utf8"))))
-    text = F.substr(F.decode(F.unhex(F.array_join(found["utf8"], "")), "UTF-8"), F.lit(2))  # without the first space
-    return (places.join(F.broadcast(pieces.select("id", "utf8")), "id", "left").groupBy("row", "doc_id")
-            .agg(text.alias("text")).drop("row"))
+    """The text of each row of ids: ``doc_id, text``."""
+    return coded.select("doc_id", decoded(F.col("ids"), pieces).alias("text"))
