@@ -37,31 +37,41 @@ def drop_anonymous(df: DataFrame, column: str = "ad_id", study: Study = DEFAULT)
 NANO = 1_000_000_000
 
 
-def coordinate_units(c) -> Column:
-    """A coordinate in whole nanodegrees, so sums are exact long arithmetic.
+# Partial sums of both coordinates, as named by coordinate_sums.
+COORDINATE_SUMS = ("slon", "nlon", "xlon", "slat", "nlat", "xlat")
 
-    NaN and values beyond any coordinate range count as missing.
+
+def coordinate_sums(lon: str = "longitude", lat: str = "latitude") -> list[Column]:
+    """Aggregates from which :func:`mean_degrees` makes the mean position; NaN counts as missing.
+
+    For each coordinate: the sum in whole nanodegrees, which is exact long arithmetic,
+    the number of values, and the plain sum of values too large for nanodegrees.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    valid = ~F.isnan(c) & (F.abs(c) <= F.lit(1e6))
-    return F.when(valid, F.round(c * F.lit(float(NANO))).cast("long"))
+    sums = []
+    for name, column in (("lon", lon), ("lat", lat)):
+        value = F.when(~F.isnan(column), F.col(column))
+        near = F.abs(value) <= 1e6
+        sums += [F.sum(F.when(near, F.round(value * F.lit(float(NANO))).cast("long"))).alias(f"s{name}"),
+                 F.count(value).alias(f"n{name}"), F.sum(F.when(~near, value)).alias(f"x{name}")]
+    return sums
 
 
-def units_mean(total, count, decimals: int = 6) -> Column:
-    """``total / count`` nanodegrees in degrees, rounded half away from zero to ``decimals`` places.
+def mean_degrees(name: str, decimals: int = 6) -> Column:
+    """The mean of coordinate ``name`` (lon or lat), rounded half away from zero to ``decimals`` places.
 
     The division and rounding are done on integers, so the result does not
     depend on the order in which partial sums meet, and a mean that lies
     exactly halfway (such as the mean of ...25 and ...26) goes away from zero.
     """
-    total = F.col(total) if isinstance(total, str) else total
-    count = F.col(count) if isinstance(count, str) else count
+    total, count, far = F.col(f"s{name}"), F.col(f"n{name}"), F.col(f"x{name}")
     step = NANO // (10 ** decimals)
     big = "decimal(38,0)"
     doubled = (F.abs(total).cast(big) * 2 + count.cast(big) * step).cast(big)
     unit = (count.cast(big) * (2 * step)).cast(big)
     mag = (doubled - doubled % unit) / unit  # exact: a plain decimal division would round
-    return F.when(count > 0, F.signum(total) * mag.cast("double") / F.lit(float(10 ** decimals)))
+    exact = F.when(count > 0, F.signum(total) * mag.cast("double") / F.lit(float(10 ** decimals)))
+    plain = F.round((F.coalesce(total, F.lit(0)) / F.lit(float(NANO)) + far) / count, decimals)
+    return F.when(far.isNull(), exact).otherwise(plain)
 
 
 def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
@@ -83,18 +93,12 @@ def bucket_pings(pings: DataFrame, window_seconds: int = 300) -> DataFrame:
              .select(window_start("timestamp", window_seconds).alias("ts"),
                      normalize_device_id("ad_id").alias("ad_id"),
                      "longitude", "latitude", "id", "country_code", "device_make"))
-    combos = keyed.groupBy("ts", "ad_id", "country_code", "device_make").agg(
-        F.sum(coordinate_units("longitude")).alias("_slon"), F.count(coordinate_units("longitude")).alias("_nlon"),
-        F.sum(coordinate_units("latitude")).alias("_slat"), F.count(coordinate_units("latitude")).alias("_nlat"),
-        F.count("id").alias("_act"))
+    combos = keyed.groupBy("ts", "ad_id", "country_code", "device_make").agg(*coordinate_sums(), F.count("id").alias("activity"))
     fixes = combos.groupBy("ts", "ad_id").agg(
-        F.sum("_slon").alias("_slon"), F.sum("_nlon").alias("_nlon"),
-        F.sum("_slat").alias("_slat"), F.sum("_nlat").alias("_nlat"),
-        F.sum("_act").alias("activity"), F.min("country_code").alias("country"),
-        F.min("device_make").alias("make"))
-    return fixes.select("ts", F.to_date("ts").alias("date"), "ad_id",
-                        units_mean("_slon", "_nlon").alias("lon"), units_mean("_slat", "_nlat").alias("lat"),
-                        F.col("activity").cast("long"), "country", "make")
+        *[F.sum(c).alias(c) for c in COORDINATE_SUMS], F.sum("activity").alias("activity"),
+        F.min("country_code").alias("country"), F.min("device_make").alias("make"))
+    return fixes.select("ts", F.to_date("ts").alias("date"), "ad_id", mean_degrees("lon").alias("lon"),
+                        mean_degrees("lat").alias("lat"), F.col("activity").cast("long"), "country", "make")
 
 
 def filter_dates(df: DataFrame, start, end, column: str = "date") -> DataFrame:

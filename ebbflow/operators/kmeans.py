@@ -1,22 +1,24 @@
 """k-means partitions, elbow curves and silhouettes of array-valued points.
 
-Fits use MLlib's distributed k-means (k-means|| seeding); the best of a few
-seeded restarts is kept.  After a fit, each centre is recomputed as the mean of
-its members, so reported distances refer to the partition itself.
+The best of several k-means++ starts on a bounded sample gives the first centres;
+MLlib then refines them on all points.  After a fit, each centre is recomputed as the
+mean of its members, so reported distances refer to the partition itself.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.mllib.clustering import KMeans, KMeansModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest point set whose silhouette is computed exactly against a broadcast copy.
-MAX_SILHOUETTE_POINTS = 50_000
+from ebbflow.operators.blocks import BLOCK_ROWS, block_pairs
+
+# Points, at most about, on which the first centres are chosen.
+START_POINTS = 20_000
 
 
 def _distance(a, b):
@@ -52,24 +54,61 @@ def with_distances(points: DataFrame, vec: str, cluster: str = "cluster") -> Dat
         .drop("centre")
 
 
-def fit_kmeans(points: DataFrame, vec: str, k: int, seed: int = 1987, restarts: int = 2,
+def start_centres(x: np.ndarray, k: int, seed: int, restarts: int) -> np.ndarray:
+    """Centres of the best of ``restarts`` k-means++ starts on the given points; fewer than k if points are equal."""
+    rng, best, best_sse = np.random.default_rng(seed), x[:1], np.inf
+
+    def squares(centres):
+        return np.maximum((x * x).sum(1)[:, None] + (centres * centres).sum(1)[None] - 2 * x @ centres.T, 0)
+
+    for _ in range(max(restarts, 1)):
+        centres, near = x[[rng.integers(len(x))]], np.full(len(x), np.inf)
+        while len(centres) < k:
+            near = np.minimum(near, ((x - centres[-1]) ** 2).sum(1))
+            if not near.any():
+                break
+            centres = np.vstack([centres, x[rng.choice(len(x), p=near / near.sum())]])
+        sse = np.inf
+        for _ in range(50):
+            d2 = squares(centres)
+            which, last, sse = d2.argmin(1), sse, d2.min(1).sum()
+            if sse >= last * (1 - 1e-6):
+                break
+            members = np.eye(len(centres))[which]
+            count = members.sum(0)[:, None]
+            centres = np.where(count > 0, members.T @ x / np.maximum(count, 1), centres)
+        if sse < best_sse:
+            best, best_sse = centres, sse
+    return best
+
+
+def nearest_centre(vec: str, centres: np.ndarray) -> Column:
+    """Number of the centre nearest to the point in column ``vec``; ties to the smaller number."""
+    table = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(table, lambda c, i: F.struct(_distance(F.col(vec), c).alias("d"), i.alias("i"))))["i"]
+
+
+def fit_kmeans(points: DataFrame, vec: str, k: int, seed: int = 1987, restarts: int = 20,
                max_iter: int = 100) -> DataFrame:
-    """Add ``cluster`` (0..k-1) and ``distance`` from the best of ``restarts`` seeded fits."""
-    data = points.withColumn("_features", array_to_vector(F.col(vec))).persist()
-    best, best_cost = None, None
-    for i in range(max(restarts, 1)):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="_features",
-                       predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best_cost:
-            best, best_cost = model, cost
-    assigned = best.transform(data).drop("_features")
-    out = with_distances(assigned, vec, "cluster")
-    data.unpersist()
-    return out.withColumn("cluster", F.col("cluster").cast("int"))
-
-
-def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 2) -> DataFrame:
+    """Add ``cluster`` (0..k-1) and ``distance`` from a seeded fit.
+
+    ``restarts`` starts are tried on at most about ``START_POINTS`` points, chosen by a
+    hash of their values.
+    """
+    vectors = points.select(F.col(vec).cast("array<double>").alias("x")).persist()
+    share = START_POINTS / max(vectors.count(), 1)
+    some = vectors.filter(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < share * 2 ** 30).toPandas()["x"]
+    x = np.stack(some.to_numpy()).astype(float)
+    first = start_centres(x[np.lexsort(x.T)], k, seed, restarts)
+    # only the RDD form of MLlib's k-means takes first centres
+    model = KMeans.train(vectors.rdd.map(lambda r: r[0]), len(first), maxIterations=max_iter, epsilon=1e-6,
+                         initialModel=KMeansModel(list(first)))
+    vectors.unpersist()
+    assigned = points.withColumn("cluster", nearest_centre(vec, np.array(model.clusterCenters)))
+    return with_distances(assigned, vec, "cluster")
+
+
+def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 20) -> DataFrame:
     """Per k: mean unsquared distance to the assigned centre and the sum of squares.
 
     k = 1 is exact (one centre, the mean); larger k use :func:`fit_kmeans`; k
@@ -97,51 +136,40 @@ def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 2)
     return out.select(F.col("k").cast("int"), "distance", "sse")
 
 
-def _silhouette_fn(bc):
-    def score(batches):
-        labels, mat = bc.value
-        uniq = np.unique(labels)
-        counts = np.array([(labels == u).sum() for u in uniq])
-        sq = np.einsum("ij,ij->i", mat, mat)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            allq = np.stack(pdf["vec"].to_numpy()).astype(float)
-            allql = pdf["cluster"].to_numpy()
-            for lo in range(0, len(allq), 256):
-                q, ql = allq[lo:lo + 256], allql[lo:lo + 256]
-                d2 = np.einsum("ij,ij->i", q, q)[:, None] + sq[None, :] - 2.0 * q @ mat.T
-                d = np.sqrt(np.maximum(d2, 0.0))
-                sums = np.stack([d[:, labels == u].sum(axis=1) for u in uniq], axis=1)
-                own = np.searchsorted(uniq, ql)
-                n_own = counts[own]
-                rows = np.arange(len(q))
-                a = np.where(n_own > 1, sums[rows, own] / np.maximum(n_own - 1, 1), 0.0)
-                means = sums / counts[None, :]
-                means[rows, own] = np.inf
-                b = means.min(axis=1)
-                top = np.maximum(a, b)
-                s = np.where((n_own > 1) & (top > 0), (b - a) / np.where(top > 0, top, 1.0), 0.0)
-                yield pd.DataFrame({"s": s})
-    return score
-
-
-def silhouette(points: DataFrame, vec: str, cluster: str = "cluster") -> DataFrame:
+def _distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each point of two blocks, its summed distance to the other block's members of each cluster."""
+    a, b = pdf[pdf["own"] == pdf["low"]], pdf[pdf["own"] == pdf["high"]]
+    out = [pd.DataFrame({"id": [], "cluster": [], "other": [], "total": []})]
+    for x, y in [(a, b)] if pdf["low"].iloc[0] == pdf["high"].iloc[0] else [(a, b), (b, a)]:
+        if x.empty or y.empty:
+            continue
+        p, q = (np.stack(v["vec"].to_numpy()).astype(float) for v in (x, y))
+        d2 = np.einsum("ij,ij->i", p, p)[:, None] + np.einsum("ij,ij->i", q, q)[None, :] - 2.0 * p @ q.T
+        d = np.sqrt(np.maximum(d2, 0.0))
+        d[x["id"].to_numpy()[:, None] == y["id"].to_numpy()[None, :]] = 0.0
+        for other in np.unique(y["cluster"]):
+            out.append(pd.DataFrame({"id": x["id"].to_numpy(), "cluster": x["cluster"].to_numpy(), "other": other,
+                                     "total": d[:, (y["cluster"] == other).to_numpy()].sum(axis=1)}))
+    return pd.concat(out)
+
+
+def silhouette(points: DataFrame, vec: str, cluster: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row ``silhouette``: mean of ``(b - a) / max(a, b)`` with Euclidean distance.
 
     ``a`` is the mean distance to the other members of the point's cluster (a
     singleton scores 0) and ``b`` the smallest mean distance to another cluster.
-    Each task scores a slice of the points against a broadcast copy of all of
-    them, so the point set is checked against a bound first.
+    Each task compares two blocks of points, and the distances are summed per point
+    and cluster, so the value is exact for any number of points.
     """
-    spark = points.sparkSession
-    pdf = points.select(F.col(cluster).alias("cluster"), F.col(vec).alias("vec")).toPandas() \
-        if points.count() <= MAX_SILHOUETTE_POINTS else None
-    if pdf is None:
-        raise ValueError("too many points for an exact silhouette")
-    labels = pdf["cluster"].to_numpy()
-    mat = np.stack(pdf["vec"].to_numpy()).astype(float)
-    bc = spark.sparkContext.broadcast((labels, mat))
-    scored = (points.select(F.col(cluster).alias("cluster"), F.col(vec).alias("vec"))
-              .mapInPandas(_silhouette_fn(bc), T.StructType([T.StructField("s", T.DoubleType())])))
-    return scored.agg(F.avg("s").alias("silhouette"))
+    sizes = points.groupBy(F.col(cluster).alias("other")).agg(F.count(F.lit(1)).alias("size"))
+    rows = points.select(F.monotonically_increasing_id().alias("id"), F.col(cluster).cast("int").alias("cluster"),
+                         F.col(vec).alias("vec"))
+    sums = (block_pairs(rows, points.count(), block_rows=block_rows).groupBy("low", "high")
+            .applyInPandas(_distance_sums, "id long, cluster int, other int, total double")
+            .groupBy("id", "cluster", "other").agg(F.sum("total").alias("total")).join(F.broadcast(sizes), "other"))
+    own = F.col("other") == F.col("cluster")
+    means = sums.groupBy("id").agg(
+        F.max(F.when(own & (F.col("size") > 1), F.col("total") / (F.col("size") - 1))).alias("a"),
+        F.min(F.when(~own, F.col("total") / F.col("size"))).alias("b"))
+    score = F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return means.agg(F.avg(F.when(F.col("a").isNull(), 0.0).otherwise(F.coalesce(score, F.lit(0.0)))).alias("silhouette"))

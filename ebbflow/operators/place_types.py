@@ -25,7 +25,7 @@ def hour_profiles(places: DataFrame, span: float = 3.0) -> DataFrame:
         .withColumn("profile", ewma("norm", span))
 
 
-def type_kmeans(profiles: DataFrame, k: int = 4, seed: int = 1987, restarts: int = 2) -> DataFrame:
+def type_kmeans(profiles: DataFrame, k: int = 4, seed: int = 1987, restarts: int = 20) -> DataFrame:
     """``ad_id, labels, kmeans, distance`` for places with a complete profile."""
     pts = profiles.filter(F.col("profile").isNotNull()
                           & F.forall("profile", lambda x: x.isNotNull())).select("ad_id", "labels", "profile")

@@ -7,14 +7,14 @@ tree the one-pair-at-a-time algorithm builds (Murtagh, 1983).  Each round
 
 1. finds every cluster's nearest neighbour under the Ward distance
    ``sqrt(2*na*nb/(na+nb)) * |ca - cb|`` (ties to the smaller id), in tasks that
-   each handle a slice of the clusters against the broadcast cluster table;
+   each compare two blocks of clusters;
 2. merges all mutual pairs, recording ``(a, b, height, size)``;
 3. writes the new cluster table and the round's merges under the tree folder, so
    an interrupted build resumes from the last finished round.
 
-The cluster table is broadcast, so the number of leaves is checked against a
-bound first (the cells of a study box are a few thousand).  Beyond it, condense
-the leaves with k-means first (:func:`micro_cluster_ward`).
+Equal clusters are paired first, since each of them is nearest to the same one.
+The time grows with the square of the number of leaves; for very many, condense
+them with k-means first (:func:`micro_cluster_ward`).
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbflow.operators.blocks import BLOCK_ROWS, block_pairs, numbered
 from ebbflow.sources import fs
 
-MAX_LEAVES = 50_000
-
 _CLUSTER_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("size", T.LongType()),
     T.StructField("centre", T.ArrayType(T.DoubleType())),
@@ -41,30 +40,53 @@ _NN_SCHEMA = T.StructType([
 ])
 
 
-def _nearest_fn(bc):
-    def nearest(batches):
-        ids, sizes, mat = bc.value
-        sq = np.einsum("ij,ij->i", mat, mat)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            qid = pdf["id"].to_numpy()
-            qsize = pdf["size"].to_numpy().astype(float)
-            q = np.stack(pdf["centre"].to_numpy()).astype(float)
-            d2 = (np.einsum("ij,ij->i", q, q)[:, None] + sq[None, :] - 2.0 * q @ mat.T)
-            d2 = np.maximum(d2, 0.0)
-            # exact squared distances where the expansion above lost precision
-            close = d2 < 1e-9 * (1.0 + sq[None, :])
-            if close.any():
-                r, c = np.nonzero(close)
-                d2[r, c] = ((q[r] - mat[c]) ** 2).sum(axis=1)
-            w = 2.0 * qsize[:, None] * sizes[None, :] / (qsize[:, None] + sizes[None, :])
-            dist = np.sqrt(w * d2)
-            dist[qid[:, None] == ids[None, :]] = np.inf
-            # smallest distance, ties to the smaller id: ids are sorted ascending
-            best = np.argmin(dist, axis=1)
-            yield pd.DataFrame({"id": qid, "nn": ids[best], "dist": dist[np.arange(len(qid)), best]})
-    return nearest
+def _ward_distances(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
+    """Ward distance of each cluster of ``a`` to each of ``b``; infinite to itself."""
+    ca, cb = (np.stack(x["centre"].to_numpy()).astype(float) for x in (a, b))
+    na, nb = (x["size"].to_numpy().astype(float) for x in (a, b))
+    sa, sb = np.einsum("ij,ij->i", ca, ca), np.einsum("ij,ij->i", cb, cb)
+    d2 = np.maximum(sa[:, None] + sb[None, :] - 2.0 * ca @ cb.T, 0.0)
+    # exact squared distances where the expansion above lost precision
+    r, c = np.nonzero(d2 < 1e-9 * (1.0 + sb[None, :]))
+    for lo in range(0, len(r), 1 << 16):
+        i, j = r[lo:lo + (1 << 16)], c[lo:lo + (1 << 16)]
+        d2[i, j] = ((ca[i] - cb[j]) ** 2).sum(axis=1)
+    dist = np.sqrt(2.0 * na[:, None] * nb[None, :] / (na[:, None] + nb[None, :]) * d2)
+    dist[a["id"].to_numpy()[:, None] == b["id"].to_numpy()[None, :]] = np.inf
+    return dist
+
+
+def _nearest_in_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Nearest neighbour of each cluster of two blocks in the other block (or in the one block)."""
+    pdf = pdf.sort_values("id")  # so that the first of equal distances has the smaller id
+    a, b = pdf[pdf["own"] == pdf["low"]], pdf[pdf["own"] == pdf["high"]]
+    if a.empty or b.empty:
+        return pd.DataFrame({"id": [], "nn": [], "dist": []})
+    dist = _ward_distances(a, b)
+    found = [(a, b, dist)] if pdf["low"].iloc[0] == pdf["high"].iloc[0] else [(a, b, dist), (b, a, dist.T)]
+    return pd.concat([pd.DataFrame({"id": x["id"].to_numpy(), "nn": y["id"].to_numpy()[d.argmin(axis=1)], "dist": d.min(axis=1)})
+                      for x, y, d in found])
+
+
+def nearest_clusters(clusters: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``id, nn, dist``: each cluster's nearest neighbour, ties to the smaller id."""
+    near = block_pairs(clusters, count, block_rows=block_rows).groupBy("low", "high").applyInPandas(_nearest_in_pair, _NN_SCHEMA)
+    best = near.filter(F.col("dist") < float("inf")).groupBy("id").agg(F.min(F.struct("dist", "nn")).alias("best"))
+    return best.select("id", "best.nn", "best.dist")
+
+
+def _equal_pairs(clusters: DataFrame) -> DataFrame:
+    """``left, right, height``: clusters with the same centre, paired in the order of their ids."""
+    place = F.row_number().over(Window.partitionBy("centre").orderBy("id")) - 1
+    return (clusters.select("id", "centre", F.floor(place / 2).alias("pair")).groupBy("centre", "pair")
+            .agg(F.min("id").alias("left"), F.max("id").alias("right"))
+            .filter("left < right").select("left", "right", F.lit(0.0).alias("height")))
+
+
+def _mutual_pairs(nearest: DataFrame) -> DataFrame:
+    """``left, right, height``: clusters that are each other's nearest neighbour."""
+    return (nearest.groupBy(F.least("id", "nn").alias("left"), F.greatest("id", "nn").alias("right"))
+            .agg(F.min("dist").alias("height"), F.count(F.lit(1)).alias("ways")).filter("ways = 2").drop("ways"))
 
 
 _MERGE_SCHEMA = T.StructType([
@@ -141,7 +163,8 @@ def _round_paths(spark: SparkSession, folder: str):
     return sorted(rounds)
 
 
-def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below: int = 256) -> DataFrame:
+def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below: int = 256,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Merge table of the Ward tree of ``leaves`` (``id long`` 0..n-1, ``vec array<double>``).
 
     Returns ``step, left, right, height, size``: merge ``s`` creates node ``n+s``;
@@ -153,8 +176,6 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
     if "size" not in leaves.columns:
         leaves = leaves.withColumn("size", F.lit(1).cast("long"))
     n = leaves.count()
-    if n > MAX_LEAVES:
-        raise ValueError(f"{n} leaves exceed the exact Ward bound of {MAX_LEAVES}; use micro_cluster_ward")
     done = _round_paths(spark, folder)
     if done:
         r = done[-1]
@@ -168,8 +189,7 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
         clusters = leaves.select(F.col("id").cast("long"), F.col("size").cast("long"),
                                  F.col("vec").cast("array<double>").alias("centre"))
         next_id, r = n, 0
-    sc = spark.sparkContext
-    remaining = clusters.count()
+    remaining, equal = clusters.count(), True
     while remaining > 1:
         if remaining <= local_below:
             out = os.path.join(folder, f"round={r}")
@@ -177,31 +197,25 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
              .write.mode("overwrite").parquet(os.path.join(out, "merges")))
             fs.write_text(spark, os.path.join(out, "_DONE"), str(next_id + remaining - 1))
             break
-        pdf = clusters.toPandas().sort_values("id")
-        ids = pdf["id"].to_numpy()
-        bc = sc.broadcast((ids, pdf["size"].to_numpy().astype(float),
-                           np.stack(pdf["centre"].to_numpy()).astype(float)))
-        nn = clusters.mapInPandas(_nearest_fn(bc), _NN_SCHEMA)
-        a, b = nn.alias("a"), nn.alias("b")
-        pairs = (a.join(b, (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id"))
-                        & (F.col("a.id") < F.col("b.id")))
-                 .select(F.col("a.id").alias("left"), F.col("b.id").alias("right"),
-                         F.col("a.dist").alias("height")))
-        w = Window.orderBy("height", "left", "right")
-        pairs = pairs.withColumn("node", F.lit(next_id) + F.row_number().over(w) - 1)
+        out = os.path.join(folder, f"round={r}")
+        pairs = numbered(_equal_pairs(clusters), ["left", "right"], os.path.join(out, "pairs")) if equal else None
+        equal = equal and not pairs.isEmpty()
+        if not equal:
+            near = nearest_clusters(clusters, remaining, block_rows)
+            pairs = numbered(_mutual_pairs(near), ["height", "left", "right"], os.path.join(out, "pairs"))
+        pairs = pairs.withColumn("node", F.col("id") + next_id).drop("id")
         c1, c2 = clusters.alias("c1"), clusters.alias("c2")
         merged = (pairs.join(c1, F.col("left") == F.col("c1.id")).join(c2, F.col("right") == F.col("c2.id"))
                   .select("node", "left", "right", "height",
                           (F.col("c1.size") + F.col("c2.size")).alias("size"),
                           F.zip_with("c1.centre", "c2.centre",
-                                     lambda x, y: (x * F.col("c1.size") + y * F.col("c2.size"))
-                                     / (F.col("c1.size") + F.col("c2.size"))).alias("centre"),
+                                     lambda x, y: F.when(x == y, x).otherwise(
+                                         (x * F.col("c1.size") + y * F.col("c2.size"))
+                                         / (F.col("c1.size") + F.col("c2.size")))).alias("centre"),
                           F.lit(r).alias("round")))
-        out = os.path.join(folder, f"round={r}")
         merged.write.mode("overwrite").parquet(os.path.join(out, "merges"))
         merges = spark.read.parquet(os.path.join(out, "merges"))
         k = merges.count()
-        bc.unpersist()
         if k == 0:
             raise RuntimeError("no mutual nearest neighbours found; distances are not finite")
         used = merges.select(F.col("left").alias("id")).unionByName(merges.select(F.col("right").alias("id")))
@@ -223,8 +237,8 @@ def _renumber(spark: SparkSession, folder: str, n: int) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "step int, left long, right long, height double, size long")
     merges = spark.read.schema(schema).parquet(*paths)
-    order = Window.orderBy("height", "round", "node")
-    ranked = merges.withColumn("step", (F.row_number().over(order) - 1).cast("int"))
+    ranked = (numbered(merges, ["height", "round", "node"], os.path.join(folder, "ordered"), "step")
+              .withColumn("step", F.col("step").cast("int")))
     ids = ranked.select(F.col("node").alias("old"), (F.col("step") + n).cast("long").alias("new"))
     lmap, rmap = ids.alias("l"), ids.alias("r")
     out = (ranked.join(lmap, F.col("left") == F.col("l.old"), "left")

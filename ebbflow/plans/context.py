@@ -2,20 +2,29 @@
 
 Intermediate tables that later steps reuse are written once under the run folder
 and read back, which both cuts lineage and lets a date filter prune partitions.
+
+Two session settings say what a job starts from: ``ebbflow.fixes`` is the path of a
+stored fix table, which every job then reads instead of building its own, and
+``ebbflow.pings.format`` is ``parquet`` (the default) or ``csv``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbflow.config import DEFAULT, Study
 from ebbflow.operators.fixes import bucket_pings, study_area
 from ebbflow.session import prepare, run_folder
 from ebbflow.sources.tables import read_fixes, read_pings, read_table, table_location
 
+STORED_FIXES = "ebbflow.fixes"
+PING_FORMAT = "ebbflow.pings.format"
+
 
 class Run:
     """Inputs and outputs of one job run over one data folder."""
@@ -38,7 +47,8 @@ class Run:
 
     @cached_property
     def pings(self) -> DataFrame:
-        return read_pings(self.spark, table_location(self.data_dir, "pings"))
+        fmt = self.spark.conf.get(PING_FORMAT, "parquet")
+        return read_pings(self.spark, table_location(self.spark, self.data_dir, "pings", fmt), fmt)
 
     def write_fix_table(self, fixes: DataFrame, path: str) -> DataFrame:
         """Write fixes partitioned by date, overwriting, and read them back.
@@ -52,15 +62,25 @@ class Run:
          .write.mode("overwrite").partitionBy("date").parquet(path))
         return read_fixes(self.spark, path)
 
+    def build_fixes(self) -> DataFrame:
+        """The five-minute fix table of all pings, written under the run folder."""
+        return self.write_fix_table(bucket_pings(self.pings), self.path("fixes"))
+
     @cached_property
     def fixes(self) -> DataFrame:
-        """The five-minute fix table of all pings, written once per run."""
-        return self.write_fix_table(bucket_pings(self.pings), self.path("fixes"))
+        """The fixes of all pings: the stored fix table, or one built once per run."""
+        stored = self.spark.conf.get(STORED_FIXES, None)
+        return read_fixes(self.spark, stored) if stored else self.build_fixes()
 
     @cached_property
     def study_fixes(self) -> DataFrame:
-        """Study-area fixes, read from the date-partitioned fix table with pruning."""
-        return study_area(self.fixes, self.study)
+        """Study-area fixes, with date pruning; without a table of all fixes, only the study's months are built."""
+        if "fixes" in self.__dict__ or self.spark.conf.get(STORED_FIXES, None):
+            return study_area(self.fixes, self.study)
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (
+            self.study.extract_start, self.study.extract_end + dt.timedelta(days=1)))
+        pings = self.pings.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+        return study_area(self.write_fix_table(bucket_pings(pings), self.path("study_months")), self.study)
 
     def save(self, df: DataFrame, name: str, fmt: str = "parquet", **opts) -> DataFrame:
         """Write a result table under the run folder and return it read back."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbflow.config import DEFAULT, Study
 from ebbflow.functions.text import parse_list, print_list
 from ebbflow.operators import place_types, places, stats
+from ebbflow.operators.fixes import study_area
 from ebbflow.operators.kmeans import elbow
 from ebbflow.operators.spatial import count_in_polygons
 from ebbflow.plans.context import Run
@@ -27,6 +28,11 @@ class PlacesRun(Run):
         super().__init__(spark, data_dir, study, name, out_dir)
         self._roles = roles
 
+    @cached_property
+    def study_fixes(self) -> DataFrame:
+        """Cut from the table of all fixes, which these jobs need anyway."""
+        return study_area(self.fixes, self.study)
+
     @cached_property
     def summary(self) -> DataFrame:
         return places.device_summary(self.fixes)

@@ -102,11 +102,10 @@ class WardRun(ResilienceRun):
     @cached_property
     def leaves(self) -> DataFrame:
         """Eligible cells numbered 0..n-1 by cell id, with their trend vectors."""
-        from pyspark.sql import Window
+        from ebbflow.operators.blocks import numbered
         curves = resilience.curve_arrays(self.trend.select("cell_id", "date", "trend"), "trend")
-        w = Window.orderBy("cell_id")
-        return self.save(curves.select("cell_id", (F.row_number().over(w) - 1).cast("long").alias("id"),
-                                       F.col("curve").alias("vec")), "ward_leaves")
+        leaves = numbered(curves, ["cell_id"], self.path("ward_curves"))
+        return self.save(leaves.select("cell_id", "id", F.col("curve").alias("vec")), "ward_leaves")
 
     @cached_property
     def merges(self) -> DataFrame:
@@ -152,8 +151,8 @@ def home_coverage_stats(spark: SparkSession, data_dir: str, study: Study = DEFAU
     return homes.coverage_stats(r.road_flags, r.nights, r.baseline_homes)
 
 
-def resident_panel_wide(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
-    """Export the panel with one column per date (CSV with a header) and read it back to long form."""
+def resident_panel_wide(spark: SparkSession, data_dir: str, study: Study = DEFAULT, files: int = 8) -> DataFrame:
+    """Export the panel with one column per date (CSV parts with a header) and read it back to long form."""
     from ebbflow.operators.reshape import to_long, to_wide
     from ebbflow.sources.csv_io import read_csv_table, write_csv
     r = ResilienceRun(spark, data_dir, study, "resident_panel_wide")
@@ -161,7 +160,7 @@ def resident_panel_wide(spark: SparkSession, data_dir: str, study: Study = DEFAU
     labels = [str(s0 + dt.timedelta(days=i)) for i in range((s1 - s0).days + 1)]
     wide = to_wide(r.panel, ["cell_id", "baseline", "avg"], "date", "residents", labels)
     path = r.path("panel_wide")
-    write_csv(wide, path, files=1, header=True)
+    write_csv(wide, path, files=files, header=True)
     schema = "cell_id string, baseline long, avg double, " + ", ".join(f"`{d}` long" for d in labels)
     back = read_csv_table(spark, path, schema, header=True)
     long = to_long(back, ["cell_id", "baseline", "avg"], labels, "day", "residents")

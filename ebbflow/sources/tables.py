@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ebbflow.sources import fs
+
 PING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("app_id", T.StringType()),
@@ -114,12 +116,10 @@ SCHEMAS["tract_census"] = T.StructType(
 )
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """Path of a table under a data folder: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(path) or "://" in data_dir:
-        return path
-    return os.path.join(data_dir, name)
+def table_location(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of a table under a data folder: ``<dir>/<name>.<fmt>`` or else ``<dir>/<name>``."""
+    path = os.path.join(data_dir, f"{name}.{fmt}")
+    return path if fs.exists(spark, path) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,7 +128,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_location(data_dir, name))
+    return reader.parquet(table_location(spark, data_dir, name))
 
 
 def read_pings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ebbflow.functions.timeparts import window_start
-from ebbflow.operators.fixes import coordinate_units, normalize_device_id, units_mean
+from ebbflow.operators.fixes import COORDINATE_SUMS, coordinate_sums, mean_degrees, normalize_device_id
 from ebbflow.operators.validation import late_flag
 from ebbflow.sources import fs
 from ebbflow.sources.tables import FIX_COLUMNS, PING_SCHEMA
@@ -32,22 +32,19 @@ def _partials(pings: DataFrame) -> DataFrame:
     keyed = pings.select(window_start("timestamp").alias("ts"), normalize_device_id("ad_id").alias("ad_id"),
                          "longitude", "latitude", "id", "country_code", "device_make")
     return keyed.groupBy("ts", "ad_id").agg(
-        F.sum(coordinate_units("longitude")).alias("slon"), F.count(coordinate_units("longitude")).alias("nlon"),
-        F.sum(coordinate_units("latitude")).alias("slat"), F.count(coordinate_units("latitude")).alias("nlat"),
-        F.count("id").alias("activity"), F.min("country_code").alias("country"),
+        *coordinate_sums(), F.count("id").alias("activity"), F.min("country_code").alias("country"),
         F.min("device_make").alias("make"))
 
 
 def _merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("ts", "ad_id").agg(
-        F.sum("slon").alias("slon"), F.sum("nlon").alias("nlon"),
-        F.sum("slat").alias("slat"), F.sum("nlat").alias("nlat"),
+        *[F.sum(c).alias(c) for c in COORDINATE_SUMS],
         F.sum("activity").alias("activity"), F.min("country").alias("country"), F.min("make").alias("make"))
 
 
 def _finish(state: DataFrame) -> DataFrame:
-    return state.select("ts", F.to_date("ts").alias("date"), "ad_id", units_mean("slon", "nlon").alias("lon"),
-                        units_mean("slat", "nlat").alias("lat"), F.col("activity").cast("long"), "country", "make")
+    return state.select("ts", F.to_date("ts").alias("date"), "ad_id", mean_degrees("lon").alias("lon"),
+                        mean_degrees("lat").alias("lat"), F.col("activity").cast("long"), "country", "make")
 
 
 class FixStream:
