@@ -139,7 +139,7 @@ def elbow(points: DataFrame, vec: str, ks, seed: int = 1987, restarts: int = 20)
 def _distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     """For each point of two blocks, its summed distance to the other block's members of each cluster."""
     a, b = pdf[pdf["own"] == pdf["low"]], pdf[pdf["own"] == pdf["high"]]
-    out = [pd.DataFrame({"id": [], "cluster": [], "other": [], "total": []})]
+    out = [pd.DataFrame({"part": [], "id": [], "cluster": [], "other": [], "total": []})]
     for x, y in [(a, b)] if pdf["low"].iloc[0] == pdf["high"].iloc[0] else [(a, b), (b, a)]:
         if x.empty or y.empty:
             continue
@@ -148,28 +148,37 @@ def _distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         d = np.sqrt(np.maximum(d2, 0.0))
         d[x["id"].to_numpy()[:, None] == y["id"].to_numpy()[None, :]] = 0.0
         for other in np.unique(y["cluster"]):
-            out.append(pd.DataFrame({"id": x["id"].to_numpy(), "cluster": x["cluster"].to_numpy(), "other": other,
+            out.append(pd.DataFrame({"part": pdf["part"].iloc[0], "id": x["id"].to_numpy(), "cluster": x["cluster"].to_numpy(), "other": other,
                                      "total": d[:, (y["cluster"] == other).to_numpy()].sum(axis=1)}))
     return pd.concat(out)
 
 
-def silhouette(points: DataFrame, vec: str, cluster: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One row ``silhouette``: mean of ``(b - a) / max(a, b)`` with Euclidean distance.
+def silhouettes(points: DataFrame, vec: str, part: str, cluster: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``part, silhouette``: mean of ``(b - a) / max(a, b)`` with Euclidean distance, for each partition of the points.
 
-    ``a`` is the mean distance to the other members of the point's cluster (a
-    singleton scores 0) and ``b`` the smallest mean distance to another cluster.
-    Each task compares two blocks of points, and the distances are summed per point
-    and cluster, so the value is exact for any number of points.
+    ``part`` numbers the partitions; each holds its own row for every point.  ``a`` is
+    the mean distance to the other members of the point's cluster (a singleton scores 0)
+    and ``b`` the smallest mean distance to another cluster.  Each task compares two
+    blocks of points, and the distances are summed per point and cluster, so the value
+    is exact for any number of points.
     """
-    sizes = points.groupBy(F.col(cluster).alias("other")).agg(F.count(F.lit(1)).alias("size"))
-    rows = points.select(F.monotonically_increasing_id().alias("id"), F.col(cluster).cast("int").alias("cluster"),
-                         F.col(vec).alias("vec"))
-    sums = (block_pairs(rows, points.count(), block_rows=block_rows).groupBy("low", "high")
-            .applyInPandas(_distance_sums, "id long, cluster int, other int, total double")
-            .groupBy("id", "cluster", "other").agg(F.sum("total").alias("total")).join(F.broadcast(sizes), "other"))
+    rows = points.select(F.col(part).cast("int").alias("part"), F.monotonically_increasing_id().alias("id"),
+                         F.col(cluster).cast("int").alias("cluster"), F.col(vec).alias("vec"))
+    sizes = rows.groupBy("part", F.col("cluster").alias("other")).agg(F.count(F.lit(1)).alias("size"))
+    most = rows.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    sums = (block_pairs(rows, most, block_rows=block_rows).groupBy("part", "low", "high")
+            .applyInPandas(_distance_sums, "part int, id long, cluster int, other int, total double")
+            .groupBy("part", "id", "cluster", "other").agg(F.sum("total").alias("total"))
+            .join(F.broadcast(sizes), ["part", "other"]))  # one row for each cluster
     own = F.col("other") == F.col("cluster")
-    means = sums.groupBy("id").agg(
+    means = sums.groupBy("part", "id").agg(
         F.max(F.when(own & (F.col("size") > 1), F.col("total") / (F.col("size") - 1))).alias("a"),
         F.min(F.when(~own, F.col("total") / F.col("size"))).alias("b"))
     score = F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    return means.agg(F.avg(F.when(F.col("a").isNull(), 0.0).otherwise(F.coalesce(score, F.lit(0.0)))).alias("silhouette"))
+    score = F.when(F.col("a").isNull(), 0.0).otherwise(F.coalesce(score, F.lit(0.0)))
+    return means.groupBy(F.col("part").alias(part)).agg(F.avg(score).alias("silhouette"))
+
+
+def silhouette(points: DataFrame, vec: str, cluster: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """One row ``silhouette`` for a single partition of the points; see :func:`silhouettes`."""
+    return silhouettes(points.withColumn("_part", F.lit(0)), vec, "_part", cluster, block_rows).select("silhouette")

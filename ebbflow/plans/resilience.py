@@ -8,7 +8,7 @@ most once per run.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,22 +210,15 @@ def cell_kmeans_elbow(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
 def cell_silhouette_sweep(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Mean silhouette of k-means partitions of the cell trend vectors for k = 2..19."""
-    from ebbflow.operators.kmeans import fit_kmeans, silhouette
+    from ebbflow.operators.kmeans import fit_kmeans, silhouettes
     r = WardRun(spark, data_dir, study, "cell_silhouette_sweep")
     pts = r.leaves.select("cell_id", "vec")
     n = pts.count()
-    parts = []
-    for k in range(2, 20):
-        if k > n:
-            break
-        fitted = r.save(fit_kmeans(pts, "vec", k, study.kmeans_seed), f"kmeans_k{k}")
-        parts.append(silhouette(fitted, "vec").select(F.lit(k).alias("k"), "silhouette"))
-    if not parts:
+    fits = [r.save(fit_kmeans(pts, "vec", k, study.kmeans_seed).withColumn("k", F.lit(k)), f"kmeans_k{k}")
+            for k in range(2, min(19, n) + 1)]
+    if not fits:
         return spark.createDataFrame([], "k int, silhouette double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("k").cast("int"), "silhouette")
+    return silhouettes(reduce(DataFrame.unionByName, fits), "vec", "k")
 
 
 def approx_ward_groups(spark: SparkSession, data_dir: str, study: Study = DEFAULT,
