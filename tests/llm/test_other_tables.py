@@ -3,7 +3,7 @@
 import numpy as np
 
 from ebbflow.llm.chat_format import format_chats, parse_chats
-from ebbflow.llm.license_scan import scan_licenses
+from ebbflow.llm.license_scan import full_texts, scan_licenses
 from ebbflow.llm.top_k import top_k
 
 
@@ -46,3 +46,28 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     assert got == {1: ("MIT", "own"), 2: ("Apache-2.0", "folder"), 3: ("Apache-2.0", "own"), 4: ("MIT", "own"),
                    5: ("MIT", "folder"), 6: ("MIT", "folder"), 7: ("MIT", "folder"), 8: ("Apache-2.0", "folder")}
     assert {r.origin for r in scan_licenses(df.filter("file_id in (2, 5)")).collect()} == {"none"}
+
+
+def test_licenses_by_name_header_and_full_text(spark):
+    mit, bsd = (full_texts()[name][0] for name in ("MIT", "BSD-3-Clause"))
+    agpl = full_texts()["GPL-3.0"][0].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1).replace("29 June", "19 November", 1)
+    # made-up files, each with the licence that it should have
+    texts = [("MIT License", "MIT"), ("This project is licensed under the MIT License", "MIT"), ("# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+             ("BSD 3-Clause License", "BSD-3-Clause"), ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+             ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("Some words\n * Licensed under the Apache\n * License, Version 2.0\nmore", "Apache-2.0"),
+             ("Copyright 2020 A. Writer. Licensed under the MIT licence.", "MIT"), (agpl, "AGPL-3.0"),
+             ("Copyright (c) 2020 A. Writer\n" + mit.split("\n", 2)[2], "MIT"),
+             ("/*\n" + "".join(f" * {x}\n" for x in bsd.splitlines()[2:]) + " */\n" + "int main() { return run(); }\n" * 200, "BSD-3-Clause"),
+             ("".join(f"# {x}\n" for x in mit.splitlines()[2:]) + "\nvalue = compute(other)\n" * 200, "MIT"),
+             ("MIT has a licence to print money", None), ("Not one of the MIT License and others applies here", None)]
+    texts += [(text[0], name) for name, text in full_texts().items()]
+    df = spark.createDataFrame([(i, f"{i}/x", t) for i, (t, _) in enumerate(texts)], "file_id bigint, path string, text string")
+    got = {r.file_id: r.license for r in scan_licenses(df).collect()}
+    assert [got[i] for i in range(len(texts))] == [name for _, name in texts]
+
+
+def test_an_unrecognised_license_file_stops_inheritance(spark):
+    rows = [(1, "LICENSE", "MIT License"), (2, "a/LICENSE", "All rights reserved by the makers."), (3, "a/b/c.py", "code"),
+            (4, "d/license.py", "code"), (5, "d/e.py", "code")]
+    got = {r.file_id: (r.license, r.origin) for r in scan_licenses(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect()}
+    assert got == {1: ("MIT", "own"), 2: ("unknown", "folder"), 3: ("unknown", "folder"), 4: ("MIT", "folder"), 5: ("MIT", "folder")}
