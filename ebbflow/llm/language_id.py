@@ -4,8 +4,12 @@ A text is the mean of the embeddings of its byte 3-grams and 4-grams, hashed int
 a fixed number of buckets; a linear layer turns the mean into one logit for each
 language.  Embeddings and layer are trained together by stochastic gradient
 descent in numpy.  A temperature fitted on texts kept from training calibrates
-the probabilities, and the same texts set the confidence below which a prediction
-is rejected.
+the probabilities.
+
+A softmax is as sure of a language that it never saw as of any other.  So a text is
+rejected by how familiar its 4-grams are, whichever of the languages has them: texts
+that mix languages stay.  The bound lies between the texts kept from training and
+the same texts with their language left out or their letters shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from ebbflow.llm.common import text_slices, utf8_bytes
 
 UNKNOWN = "und"
 BUCKETS_LOG2 = 16
+#: A text of so many bytes counts half by its own 4-grams.
+SHORT_BYTES = 20
 #: Bytes as the model sees them: letters in lower case, every other ASCII character a space.
 _SEEN = np.arange(256, dtype=np.uint32)
 _SEEN[:128] = [ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)]
@@ -41,7 +47,9 @@ class LanguageModel:
     table: np.ndarray  # logit contribution of each bucket: embedding times linear layer
     bias: np.ndarray
     temperature: float
-    least_confidence: float
+    familiar: np.ndarray  # of each bucket's 4-gram: log of its frequency against an even spread
+    usual: float = 0.0
+    least_familiar: float = -np.inf
 
     def logits(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Logits of texts given back to back; an empty text has the bias only."""
@@ -56,6 +64,15 @@ class LanguageModel:
                 out[full, k] += sums / (2 * size[full])
         return out
 
+    def familiarity(self, data: np.ndarray, at: np.ndarray, familiar: np.ndarray | None = None) -> np.ndarray:
+        """Mean familiarity of the texts' 4-grams; short texts, which tell little, lean to the usual value."""
+        size = np.diff(at)
+        full, total = np.flatnonzero(size), np.zeros(len(size))
+        if len(full):
+            buckets = gram_buckets(np.append(data, np.full(3, 32, np.uint8)))[1]
+            total[full] = np.add.reduceat((self.familiar if familiar is None else familiar)[buckets], at[full], dtype=np.float64)
+        return (total + SHORT_BYTES * self.usual) / (size + SHORT_BYTES)
+
     def confidence(self, logits: np.ndarray) -> np.ndarray:
         scaled = logits / self.temperature
         e = np.exp(scaled - scaled.max(axis=1, keepdims=True))
@@ -117,16 +134,44 @@ def train(sample: list[tuple[str, str]], dimensions: int = 8, epochs: int = 6, s
             layer -= 2 * rate * mean.T @ error
             bias -= 2 * rate * error.sum(axis=0)
             np.subtract.at(embeddings, flat, (200 * rate * step).astype(np.float32))
-    model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias, 1.0, 0.0)
+    counts = np.zeros((len(languages), 1 << BUCKETS_LOG2))
+    for target, data in pieces:
+        counts[target] += np.bincount(gram_buckets(np.frombuffer(data + b"   ", np.uint8))[1], minlength=1 << BUCKETS_LOG2)
+    model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias, 1.0, _familiar(counts))
     _calibrate(model, kept)
+    _set_bound(model, kept, counts, rng)
     return model
 
 
-def _calibrate(model: LanguageModel, kept: list[tuple[int, bytes]]) -> None:
-    """Temperature with the smallest loss, and the confidence that all but 1 in 1000 right answers reach.
+def _familiar(counts: np.ndarray) -> np.ndarray:
+    """For each bucket, the largest log frequency in any language, within bounds so that no single 4-gram decides."""
+    share = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) / counts.shape[1] + 0.5)
+    return np.clip(np.log(share).max(axis=0), -2, 2).astype(np.float32)
 
-    Only predictions hardly better than a guess are rejected: texts that mix languages stay.
-    """
+
+def _set_bound(model: LanguageModel, kept: list[tuple[int, bytes]], counts: np.ndarray, rng: np.random.Generator) -> None:
+    """The familiarity that best parts the kept texts from foreign ones; a lost text weighs as much as ten let in."""
+    if not kept:
+        return
+
+    def score(texts: list[bytes], familiar: np.ndarray | None = None) -> np.ndarray:
+        return model.familiarity(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), familiar)
+
+    texts = [d[:400] for _, d in kept]
+    model.usual = float(np.median(score(texts)))
+    own = score(texts)
+    foreign = [score([bytes(rng.permutation(np.frombuffer(t, np.uint8))) for t in texts])]
+    for k in range(len(counts) if len(counts) > 1 else 0):
+        left_out = [t for t, (target, _) in zip(texts, kept) if target == k]
+        if left_out:
+            foreign.append(score(left_out, _familiar(np.delete(counts, k, axis=0))))
+    bounds = np.linspace(min(own.min(), *(f.min() for f in foreign)), np.median(own), 200)
+    loss = [10 * (own < b).mean() + np.mean([(f >= b).mean() for f in foreign]) for b in bounds]
+    model.least_familiar = float(bounds[int(np.argmin(loss))])
+
+
+def _calibrate(model: LanguageModel, kept: list[tuple[int, bytes]]) -> None:
+    """Temperature with the smallest loss."""
     if not kept:
         return
     data = [d[:200] for _, d in kept]
@@ -136,11 +181,6 @@ def _calibrate(model: LanguageModel, kept: list[tuple[int, bytes]]) -> None:
     for model.temperature in np.geomspace(0.05, 20, 60):
         losses[model.temperature] = -np.log(model.confidence(logits)[np.arange(len(kept)), target] + 1e-9).mean()
     model.temperature = float(min(losses, key=losses.get))
-    confidence = model.confidence(logits)
-    right = confidence.argmax(axis=1) == target
-    if right.any():
-        guess = 1.2 / max(2, len(model.languages))
-        model.least_confidence = float(min(guess, np.quantile(confidence.max(axis=1)[right], 0.001)))
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 500,
@@ -151,7 +191,7 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     are ignored.  Returns one row per input row: ``doc_id, lang_pred, score,
     accepted``.  ``score`` is the calibrated probability of the prediction.  A null
     text or one without a letter gets ``und`` and score 0.  ``accepted`` is false for
-    ``und`` and where the score is below the calibrated bound.  The model is fitted
+    ``und`` and for texts in a language that was not learned or in none.  The model is fitted
     on about ``per_language`` texts of each language, at most ``max_chars``
     characters of each.  Without labelled rows every text is ``und``.
     """
@@ -173,7 +213,7 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
                     sure = model.confidence(model.logits(data, at))
                     best, score = sure.argmax(axis=1), np.where(known, sure.max(axis=1), 0.0)
                 names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-                accepted = known & (score >= (model.least_confidence if model else 0))
+                accepted = known & (model.familiarity(data, at) >= model.least_familiar) if model else known
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score),
                                                   pa.array(accepted)], names=["doc_id", "lang_pred", "score", "accepted"])
 
