@@ -92,13 +92,16 @@ def fit_kmeans(points: DataFrame, vec: str, k: int, seed: int = 1987, restarts:
                max_iter: int = 100) -> DataFrame:
     """Add ``cluster`` (0..k-1) and ``distance`` from a seeded fit.
 
-    ``restarts`` starts are tried on at most about ``START_POINTS`` points, chosen by a
-    hash of their values.
+    ``restarts`` starts are tried on about ``START_POINTS`` points at most, in which
+    repeated vectors keep their share.
     """
     vectors = points.select(F.col(vec).cast("array<double>").alias("x")).persist()
-    share = START_POINTS / max(vectors.count(), 1)
-    some = vectors.filter(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < share * 2 ** 30).toPandas()["x"]
-    x = np.stack(some.to_numpy()).astype(float)
+    share = min(1.0, START_POINTS / max(vectors.count(), 1))
+    # equal vectors come as one row with their number in the sample; the hash decides on the fraction left over
+    draw = 1 - (F.pmod(F.xxhash64("x"), F.lit(1 << 30)) + 1) / 2 ** 30
+    some = (vectors.groupBy("x").count().select("x", F.floor(F.col("count") * share + draw).alias("times"))
+            .filter("times > 0").toPandas())
+    x = np.repeat(np.stack(some["x"].to_numpy()).astype(float), some["times"].to_numpy(), axis=0)
     first = start_centres(x[np.lexsort(x.T)], k, seed, restarts)
     # only the RDD form of MLlib's k-means takes first centres
     model = KMeans.train(vectors.rdd.map(lambda r: r[0]), len(first), maxIterations=max_iter, epsilon=1e-6,

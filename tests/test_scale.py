@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from ebbflow.operators import kmeans
 from ebbflow.operators.blocks import numbered
 from ebbflow.operators.fixes import bucket_pings
 from ebbflow.operators.kmeans import elbow, silhouette
@@ -107,3 +108,10 @@ def test_jobs_read_the_text_feed(spark, sf0001, tmp_path):
     finally:
         spark.conf.unset(PING_FORMAT)
     assert text == sorted(map(str, bucket_pings(pings).select("ts", "ad_id", "lon", "lat", "activity").collect()))
+
+
+def test_kmeans_starts_from_each_of_a_few_repeated_vectors(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_POINTS", 10)
+    points = spark.range(400).selectExpr("id", "array(double(id % 4), double(id % 4 * 10)) as vec")
+    got = kmeans.fit_kmeans(points, "vec", 4).selectExpr("id % 4 as kind", "cluster", "distance").distinct().collect()
+    assert len(got) == 4 and len({r.cluster for r in got}) == 4 and max(r.distance for r in got) < 1e-9
