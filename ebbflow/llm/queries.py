@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbflow.llm.bpe_codec import decode_bytes, encode_bytes
 from ebbflow.llm.common import read, session, work_folder
 from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
@@ -74,3 +75,10 @@ def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encode_texts(read(spark, data_dir, "documents"), pieces)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"),
                         (decoded(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def bpe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and the digest of the text decoded from them."""
+    coded = decode_bytes(encode_bytes(read(spark, data_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))

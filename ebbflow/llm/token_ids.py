@@ -25,7 +25,7 @@ def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else 256 and up."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
@@ -54,7 +54,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.merger = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.merger.normalizer, self.merger.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
