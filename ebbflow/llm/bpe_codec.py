@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ebbflow.llm.common import text_slices, utf8_bytes
 from ebbflow.llm.token_ids import CACHED_CHUNKS, byte_letters, tokenizer_file
@@ -223,15 +224,16 @@ def encode_bytes(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 
 def decode_bytes(coded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``coded`` (with a column ``ids``) with the column ``text``: what the ids stand for; no ids or null give an empty text."""
+    """The rows of ``coded`` with ``text`` in place of ``ids``: what the ids stand for; null or no ids give an empty text."""
     file = tokenizer_file(tokenizer, "byte_bpe_50k.json")
+    kept = [f for f in coded.schema.fields if f.name not in ("ids", "text")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pc.fill_null(batch.column("ids"), [])
-            at = np.append(0, np.cumsum(np.asarray(pc.list_value_length(ids), np.int64)))
+            ids = batch.column("ids")
+            at = np.append(0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0), np.int64)))
             texts = vocabulary(file).decode(np.asarray(ids.flatten()), at)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())],
+                                             names=[*(f.name for f in kept), "text"])
 
-    from pyspark.sql.types import StructType
-    return coded.mapInArrow(decode, StructType([*coded.schema.fields]).add("text", "string"))
+    return coded.select(*(f.name for f in kept), "ids").mapInArrow(decode, StructType([*kept, StructField("text", StringType())]))

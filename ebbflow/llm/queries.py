@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.llm.bpe_codec import decode_bytes, encode_bytes
-from ebbflow.llm.common import read, session, work_folder
+from ebbflow.llm.common import read, session, work_folder, written
 from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
 from ebbflow.llm.ngram_join import ngram_join
@@ -79,6 +79,7 @@ def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE ids, and the digest of the text decoded from them."""
-    coded = decode_bytes(encode_bytes(read(spark, data_dir, "documents")))
-    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+    coded = written(encode_bytes(read(spark, data_dir, "documents")), work_folder(spark, "bpe"), "ids")
+    return decode_bytes(coded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
+                                     F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"))).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
