@@ -6,12 +6,20 @@ of mutual nearest neighbours can be merged at once and the result is the same
 tree the one-pair-at-a-time algorithm builds (Murtagh, 1983).  Each round
 
 1. finds every cluster's nearest neighbour under the Ward distance
-   ``sqrt(2*na*nb/(na+nb)) * |ca - cb|`` (ties to the smaller id), in tasks that
+   ``sqrt(2*na*nb/(na+nb)) * |ca - cb|`` (ties to the older cluster), in tasks that
    each compare two blocks of clusters;
 2. merges all mutual pairs, recording ``(a, b, height, size)``;
 3. writes the new cluster table and the round's merges under the tree folder, so
    an interrupted build resumes from the last finished round.
 
+Where distances tie, the pair of the oldest clusters merges first, "older" meaning
+merged earlier by the one-pair-at-a-time algorithm.  Rounds merge in another order, so
+every cluster carries its ``age``, an array that compares as those times would: leaves
+are ``[-1, id]``.  A merge waits for its own distance to come up and, among merges at the
+same distance, for the later one of its turn and its younger part's; its turn is its
+older part's age.  So the new age is the greater of ``[height, *older.age]`` and
+``younger.age``.
+
 Equal clusters are paired first, since each of them is nearest to the same one.
 The time grows with the square of the number of leaves; for very many, condense
 them with k-means first (:func:`micro_cluster_ward`).
@@ -32,125 +40,112 @@ from ebbflow.sources import fs
 
 _CLUSTER_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("size", T.LongType()),
-    T.StructField("centre", T.ArrayType(T.DoubleType())),
+    T.StructField("centre", T.ArrayType(T.DoubleType())), T.StructField("age", T.ArrayType(T.DoubleType())),
 ])
 _NN_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("nn", T.LongType()),
+    T.StructField("place", T.LongType()), T.StructField("nn", T.LongType()),
     T.StructField("dist", T.DoubleType()),
 ])
 
 
-def _ward_distances(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Ward distance of each cluster of ``a`` to each of ``b``; infinite to itself."""
-    ca, cb = (np.stack(x["centre"].to_numpy()).astype(float) for x in (a, b))
-    na, nb = (x["size"].to_numpy().astype(float) for x in (a, b))
-    sa, sb = np.einsum("ij,ij->i", ca, ca), np.einsum("ij,ij->i", cb, cb)
-    d2 = np.maximum(sa[:, None] + sb[None, :] - 2.0 * ca @ cb.T, 0.0)
-    # exact squared distances where the expansion above lost precision
-    r, c = np.nonzero(d2 < 1e-9 * (1.0 + sb[None, :]))
-    for lo in range(0, len(r), 1 << 16):
-        i, j = r[lo:lo + (1 << 16)], c[lo:lo + (1 << 16)]
-        d2[i, j] = ((ca[i] - cb[j]) ** 2).sum(axis=1)
-    dist = np.sqrt(2.0 * na[:, None] * nb[None, :] / (na[:, None] + nb[None, :]) * d2)
-    dist[a["id"].to_numpy()[:, None] == b["id"].to_numpy()[None, :]] = np.inf
-    return dist
+def ward_distance(ca, na, cb, nb) -> np.ndarray:
+    """Ward distance of clusters with the given centres and sizes.
+
+    Rounded to 40 bits, so that distances which are equal but were reached by other sums stay equal.
+    """
+    part, power = np.frexp(np.sqrt(2.0 * na * nb / (na + nb) * ((ca - cb) ** 2).sum(axis=-1)))
+    return np.ldexp(np.round(part * 2.0 ** 40), power - 40)
+
+
+def _nearest(a: tuple, b: tuple) -> pd.DataFrame:
+    """For each cluster of ``a`` the nearest of ``b``; both are arrays of place, size and centre, in order of place."""
+    (pa, na, ca), (pb, nb, cb) = a, b
+    sa, sb = np.einsum("ij,ij->i", ca, ca)[:, None], np.einsum("ij,ij->i", cb, cb)
+    weight = 2.0 * na[:, None] * nb / (na[:, None] + nb)
+    rough, error = weight * (sa + sb - 2.0 * ca @ cb.T), 1e-11 * weight * (sa + sb)
+    rough[pa[:, None] == pb] = np.inf
+    least = (rough + error).min(axis=1)[:, None]
+    i, j = np.nonzero((rough - error <= least * (1 + 1e-11)) & (rough < np.inf))
+    dist = np.concatenate([np.zeros(0), *(ward_distance(ca[i[k]], na[i[k]], cb[j[k]], nb[j[k]])
+                                          for k in (slice(x, x + (1 << 16)) for x in range(0, len(i), 1 << 16)))])
+    order = np.lexsort((j, dist, i))
+    first = order[np.append(True, np.diff(i[order]) != 0)[:len(order)]]
+    return pd.DataFrame({"place": pa[i[first]], "nn": pb[j[first]], "dist": dist[first]})
 
 
 def _nearest_in_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     """Nearest neighbour of each cluster of two blocks in the other block (or in the one block)."""
-    pdf = pdf.sort_values("id")  # so that the first of equal distances has the smaller id
-    a, b = pdf[pdf["own"] == pdf["low"]], pdf[pdf["own"] == pdf["high"]]
-    if a.empty or b.empty:
-        return pd.DataFrame({"id": [], "nn": [], "dist": []})
-    dist = _ward_distances(a, b)
-    found = [(a, b, dist)] if pdf["low"].iloc[0] == pdf["high"].iloc[0] else [(a, b, dist), (b, a, dist.T)]
-    return pd.concat([pd.DataFrame({"id": x["id"].to_numpy(), "nn": y["id"].to_numpy()[d.argmin(axis=1)], "dist": d.min(axis=1)})
-                      for x, y, d in found])
+    pdf = pdf.sort_values("place")
+    a, b = ((x["place"].to_numpy(), x["size"].to_numpy().astype(float), np.stack(x["centre"].to_numpy()).astype(float)) if len(x) else None
+            for x in (pdf[pdf["own"] == pdf["low"]], pdf[pdf["own"] == pdf["high"]]))
+    if a is None or b is None:
+        return pd.DataFrame({"place": [], "nn": [], "dist": []})
+    return _nearest(a, b) if pdf["low"].iloc[0] == pdf["high"].iloc[0] else pd.concat([_nearest(a, b), _nearest(b, a)])
 
 
 def nearest_clusters(clusters: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``id, nn, dist``: each cluster's nearest neighbour, ties to the smaller id."""
-    near = block_pairs(clusters, count, block_rows=block_rows).groupBy("low", "high").applyInPandas(_nearest_in_pair, _NN_SCHEMA)
-    best = near.filter(F.col("dist") < float("inf")).groupBy("id").agg(F.min(F.struct("dist", "nn")).alias("best"))
-    return best.select("id", "best.nn", "best.dist")
+    """``place, nn, dist``: the place of each cluster's nearest neighbour, ties to the smaller place."""
+    near = (block_pairs(clusters.select("place", "size", "centre"), count, "place", block_rows)
+            .groupBy("low", "high").applyInPandas(_nearest_in_pair, _NN_SCHEMA))
+    return near.groupBy("place").agg(F.min(F.struct("dist", "nn")).alias("best")).select("place", "best.nn", "best.dist")
 
 
 def _equal_pairs(clusters: DataFrame) -> DataFrame:
-    """``left, right, height``: clusters with the same centre, paired in the order of their ids."""
-    place = F.row_number().over(Window.partitionBy("centre").orderBy("id")) - 1
-    return (clusters.select("id", "centre", F.floor(place / 2).alias("pair")).groupBy("centre", "pair")
-            .agg(F.min("id").alias("left"), F.max("id").alias("right"))
+    """``left, right, height``: places of clusters with the same centre, paired in their order."""
+    turn = F.row_number().over(Window.partitionBy("centre").orderBy("place")) - 1
+    return (clusters.select("place", "centre", F.floor(turn / 2).alias("pair")).groupBy("centre", "pair")
+            .agg(F.min("place").alias("left"), F.max("place").alias("right"))
             .filter("left < right").select("left", "right", F.lit(0.0).alias("height")))
 
 
 def _mutual_pairs(nearest: DataFrame) -> DataFrame:
-    """``left, right, height``: clusters that are each other's nearest neighbour."""
-    return (nearest.groupBy(F.least("id", "nn").alias("left"), F.greatest("id", "nn").alias("right"))
+    """``left, right, height``: places of clusters that are each other's nearest neighbour."""
+    return (nearest.groupBy(F.least("place", "nn").alias("left"), F.greatest("place", "nn").alias("right"))
             .agg(F.min("dist").alias("height"), F.count(F.lit(1)).alias("ways")).filter("ways = 2").drop("ways"))
 
 
 _MERGE_SCHEMA = T.StructType([
     T.StructField("node", T.LongType()), T.StructField("left", T.LongType()),
     T.StructField("right", T.LongType()), T.StructField("height", T.DoubleType()),
-    T.StructField("size", T.LongType()), T.StructField("round", T.IntegerType()),
+    T.StructField("size", T.LongType()), T.StructField("age", T.ArrayType(T.DoubleType())),
 ])
 
 
-def greedy_merges(ids: np.ndarray, sizes: np.ndarray, centres: np.ndarray, next_id: int):
-    """Ward merges of a small cluster set, closest pair first (ties: smaller id pair).
+def greedy_merges(ids: np.ndarray, sizes: np.ndarray, centres: np.ndarray, next_id: int, ages: list | None = None):
+    """Ward merges of a small cluster set, closest pair first (ties: the older clusters).
 
-    Returns ``(node, left, right, height, size)`` tuples in merge order.  Slots of
-    merged clusters are reused, so the distance matrix stays ``m x m``.
+    Returns ``(node, left, right, height, size, age)`` tuples in merge order.  Without
+    ``ages`` the clusters are leaves.  Slots of merged clusters are reused, so the
+    distance matrix stays ``m x m``.
     """
-    m = len(ids)
-    node = np.asarray(ids, dtype=np.int64).copy()
-    size = np.asarray(sizes, dtype=float).copy()
-    cen = np.asarray(centres, dtype=float).copy()
-    alive = np.ones(m, dtype=bool)
-
-    def row(i):
-        d2 = ((cen - cen[i]) ** 2).sum(axis=1)
-        w = 2.0 * size * size[i] / (size + size[i])
-        d = np.sqrt(w * d2)
-        d[~alive] = np.inf
-        d[i] = np.inf
-        return d
-
-    dist = np.full((m, m), np.inf)
-    for i in range(m):
-        dist[i] = row(i)
+    node, size, cen = np.array(ids, np.int64), np.array(sizes, float), np.array(centres, float)
+    age = [tuple(a) for a in ages] if ages is not None else [(-1.0, float(i)) for i in ids]
+    dist = np.stack([ward_distance(cen[i], size[i], cen, size) for i in range(len(node))])
+    np.fill_diagonal(dist, np.inf)
     out = []
-    for _ in range(m - 1):
-        h = dist.min()
-        cand = np.argwhere(dist == h)
-        pairs = sorted((min(node[a], node[b]), max(node[a], node[b]), a, b) for a, b in cand)
-        _, _, a, b = pairs[0]
-        na, nb = size[a], size[b]
-        out.append((next_id, int(min(node[a], node[b])), int(max(node[a], node[b])), float(h), int(na + nb)))
-        cen[a] = (cen[a] * na + cen[b] * nb) / (na + nb)
-        size[a] = na + nb
-        node[a] = next_id
-        next_id += 1
-        alive[b] = False
-        dist[b, :] = np.inf
-        dist[:, b] = np.inf
-        r = row(a)
-        dist[a, :] = r
-        dist[:, a] = r
+    for _ in range(len(node) - 1):
+        h = float(dist.min())
+        a, b = min(((a, b) for a, b in np.argwhere(dist == h).tolist() if age[a] < age[b]), key=lambda p: (age[p[0]], age[p[1]]))
+        age[a] = max((h, *age[a]), age[b])
+        out.append((next_id, int(node[a]), int(node[b]), h, int(size[a] + size[b]), age[a]))
+        cen[a] = np.where(cen[a] == cen[b], cen[a], (cen[a] * size[a] + cen[b] * size[b]) / (size[a] + size[b]))
+        size[a] += size[b]
+        node[a], next_id = next_id, next_id + 1
+        gone = dist[a] == np.inf
+        dist[b, :] = dist[:, b] = np.inf
+        new = np.where(gone, np.inf, ward_distance(cen[a], size[a], cen, size))
+        new[[a, b]] = np.inf
+        dist[a, :] = dist[:, a] = new
     return out
 
 
-def _finish_fn(next_id: int, rnd: int):
+def _finish_fn(next_id: int):
     def finish(batches):
         pdf = pd.concat(list(batches), ignore_index=True)
         if len(pdf) < 2:
             return
-        pdf = pdf.sort_values("id")
-        merges = greedy_merges(pdf["id"].to_numpy(), pdf["size"].to_numpy(),
-                               np.stack(pdf["centre"].to_numpy()), next_id)
-        yield pd.DataFrame({"node": [m[0] for m in merges], "left": [m[1] for m in merges],
-                            "right": [m[2] for m in merges], "height": [m[3] for m in merges],
-                            "size": [m[4] for m in merges], "round": [rnd] * len(merges)})
+        merges = greedy_merges(pdf["id"].to_numpy(), pdf["size"].to_numpy(), np.stack(pdf["centre"].to_numpy()), next_id, list(pdf["age"]))
+        yield pd.DataFrame(merges, columns=["node", "left", "right", "height", "size", "age"])
     return finish
 
 
@@ -187,17 +182,18 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
         r += 1
     else:
         clusters = leaves.select(F.col("id").cast("long"), F.col("size").cast("long"),
-                                 F.col("vec").cast("array<double>").alias("centre"))
+                                 F.col("vec").cast("array<double>").alias("centre"), F.array(F.lit(-1.0), F.col("id").cast("double")).alias("age"))
         next_id, r = n, 0
     remaining, equal = clusters.count(), True
     while remaining > 1:
         if remaining <= local_below:
             out = os.path.join(folder, f"round={r}")
-            (clusters.coalesce(1).mapInPandas(_finish_fn(next_id, r), _MERGE_SCHEMA)
+            (clusters.coalesce(1).mapInPandas(_finish_fn(next_id), _MERGE_SCHEMA)
              .write.mode("overwrite").parquet(os.path.join(out, "merges")))
             fs.write_text(spark, os.path.join(out, "_DONE"), str(next_id + remaining - 1))
             break
         out = os.path.join(folder, f"round={r}")
+        clusters = numbered(clusters, ["age"], os.path.join(out, "by_age"), "place")
         pairs = numbered(_equal_pairs(clusters), ["left", "right"], os.path.join(out, "pairs")) if equal else None
         equal = equal and not pairs.isEmpty()
         if not equal:
@@ -205,22 +201,19 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
             pairs = numbered(_mutual_pairs(near), ["height", "left", "right"], os.path.join(out, "pairs"))
         pairs = pairs.withColumn("node", F.col("id") + next_id).drop("id")
         c1, c2 = clusters.alias("c1"), clusters.alias("c2")
-        merged = (pairs.join(c1, F.col("left") == F.col("c1.id")).join(c2, F.col("right") == F.col("c2.id"))
-                  .select("node", "left", "right", "height",
-                          (F.col("c1.size") + F.col("c2.size")).alias("size"),
-                          F.zip_with("c1.centre", "c2.centre",
-                                     lambda x, y: F.when(x == y, x).otherwise(
-                                         (x * F.col("c1.size") + y * F.col("c2.size"))
-                                         / (F.col("c1.size") + F.col("c2.size")))).alias("centre"),
-                          F.lit(r).alias("round")))
+        both = F.col("c1.size") + F.col("c2.size")
+        centre = F.zip_with("c1.centre", "c2.centre", lambda x, y: F.when(x == y, x).otherwise((x * F.col("c1.size") + y * F.col("c2.size")) / both))
+        merged = (pairs.join(c1, F.col("left") == F.col("c1.place")).join(c2, F.col("right") == F.col("c2.place"))
+                  .select("node", F.col("c1.id").alias("left"), F.col("c2.id").alias("right"), "height", both.alias("size"), centre.alias("centre"),
+                          F.greatest(F.concat(F.array("height"), "c1.age"), "c2.age").alias("age")))
         merged.write.mode("overwrite").parquet(os.path.join(out, "merges"))
         merges = spark.read.parquet(os.path.join(out, "merges"))
         k = merges.count()
         if k == 0:
             raise RuntimeError("no mutual nearest neighbours found; distances are not finite")
         used = merges.select(F.col("left").alias("id")).unionByName(merges.select(F.col("right").alias("id")))
-        survivors = clusters.join(used, "id", "left_anti")
-        new = merges.select(F.col("node").alias("id"), "size", "centre")
+        survivors = clusters.drop("place").join(used, "id", "left_anti")
+        new = merges.select(F.col("node").alias("id"), "size", "centre", "age")
         survivors.unionByName(new).write.mode("overwrite").parquet(os.path.join(out, "clusters"))
         fs.write_text(spark, os.path.join(out, "_DONE"), str(next_id + k))
         clusters = spark.read.schema(_CLUSTER_SCHEMA).parquet(os.path.join(out, "clusters"))
@@ -231,13 +224,12 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, folder: str, local_below:
 
 
 def _renumber(spark: SparkSession, folder: str, n: int) -> DataFrame:
-    """Number merges by height (children first) and map the round ids to final node ids."""
-    schema = "node long, left long, right long, height double, size long, round int"
+    """Number merges by height, then age (children first), and map the rounds' node ids to the final ones."""
     paths = [os.path.join(folder, f"round={r}", "merges") for r in _round_paths(spark, folder)]
     if not paths:
         return spark.createDataFrame([], "step int, left long, right long, height double, size long")
-    merges = spark.read.schema(schema).parquet(*paths)
-    ranked = (numbered(merges, ["height", "round", "node"], os.path.join(folder, "ordered"), "step")
+    merges = spark.read.schema(_MERGE_SCHEMA).parquet(*paths)
+    ranked = (numbered(merges, ["height", "age", "size"], os.path.join(folder, "ordered"), "step")
               .withColumn("step", F.col("step").cast("int")))
     ids = ranked.select(F.col("node").alias("old"), (F.col("step") + n).cast("long").alias("new"))
     lmap, rmap = ids.alias("l"), ids.alias("r")

@@ -1,6 +1,8 @@
 """Steps that work in blocks, and jobs that start from stored tables, give the results of the plain way."""
 
 import datetime as dt
+import heapq
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from ebbflow.operators import kmeans
 from ebbflow.operators.blocks import numbered
 from ebbflow.operators.fixes import bucket_pings
 from ebbflow.operators.kmeans import elbow, silhouette
-from ebbflow.operators.ward import cut_tree, greedy_merges, ward_tree
+from ebbflow.operators.ward import greedy_merges, ward_tree
 from ebbflow.plans.context import PING_FORMAT, STORED_FIXES, Run
 from ebbflow.plans.ingest import ping_fixes_5min
 from ebbflow.plans.resilience import ResilienceRun, WardRun
@@ -21,19 +23,54 @@ def _vectors(spark, x, **more):
     return spark.createDataFrame(rows, ", ".join(["id long", "vec array<double>", *(f"{c} int" for c in more)]))
 
 
-def test_ward_in_blocks_equals_one_pair_at_a_time(spark, tmp_path):
+def _merges_by_definition(x):
+    """``left, right, squared height, size``: always the closest pair, ties to the smaller ids; exact fractions."""
+    live = {i: (1, [Fraction(v) for v in row]) for i, row in enumerate(x.tolist())}
+
+    def squared(i, j):
+        (na, a), (nb, b) = live[i], live[j]
+        return Fraction(2 * na * nb, na + nb) * sum((p - q) ** 2 for p, q in zip(a, b))
+
+    pairs = [(squared(i, j), i, j) for i in live for j in live if i < j]
+    heapq.heapify(pairs)
+    out = []
+    while len(live) > 1:
+        h, i, j = heapq.heappop(pairs)
+        if i in live and j in live:
+            (na, a), (nb, b), new = live.pop(i), live.pop(j), len(x) + len(out)
+            out.append((i, j, h, na + nb))
+            live[new] = na + nb, [(p * na + q * nb) / (na + nb) for p, q in zip(a, b)]
+            for k in live.keys() - {new}:
+                heapq.heappush(pairs, (squared(k, new), k, new))
+    return out
+
+
+def _tied_vectors(kind, n):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(300, 4))
-    x[200:240] = x[7]  # a large group of equal vectors
-    x[240:243] = x[9]
-    tree = ward_tree(spark, _vectors(spark, x), str(tmp_path / "t"), local_below=40, block_rows=64).orderBy("step").collect()
-    plain = greedy_merges(np.arange(300), np.ones(300), x, 300)
-    assert len(tree) == 299 and np.allclose([r.height for r in tree], [m[3] for m in plain], atol=1e-6)
-    assert [(r.left, r.right, r.size) for r in tree[60:]] == [(m[1], m[2], m[4]) for m in plain[60:]]
-    again = ward_tree(spark, _vectors(spark, x), str(tmp_path / "t"), local_below=40, block_rows=64)
+    x = rng.integers(0, 4, (n, 3)).astype(float) if kind == "integers" else rng.normal(size=(n, 4))
+    if kind == "repeated":
+        x[n // 2:n // 2 + n // 8], x[-3:] = x[7], x[9]
+    return x
+
+
+@pytest.mark.parametrize("kind, n, local_below", [("integers", 300, 256), ("integers", 40, 0), ("repeated", 300, 40)])
+def test_ward_in_rounds_equals_one_pair_at_a_time(spark, tmp_path, kind, n, local_below):
+    x = _tied_vectors(kind, n)
+    tree = ward_tree(spark, _vectors(spark, x), str(tmp_path / "t"), local_below=local_below, block_rows=64).orderBy("step").collect()
+    plain = _merges_by_definition(x)
+    assert [(r.left, r.right, r.size) for r in tree] == [(m[0], m[1], m[3]) for m in plain]
+    assert np.allclose([r.height for r in tree], [float(m[2]) ** 0.5 for m in plain], atol=1e-9)
+    again = ward_tree(spark, _vectors(spark, x), str(tmp_path / "t"), local_below=local_below, block_rows=64)
     assert sorted(again.collect()) == sorted(tree)
 
 
+@pytest.mark.parametrize("kind", ["integers", "repeated"])
+def test_ward_in_one_task_equals_the_definition(kind):
+    x = _tied_vectors(kind, 300)
+    merges = greedy_merges(np.arange(300), np.ones(300), x, 300)
+    assert [m[1:3] for m in merges] == [m[:2] for m in _merges_by_definition(x)]
+
+
 @pytest.mark.parametrize("block_rows", [16, 2048])
 def test_silhouette_in_blocks_equals_the_definition(spark, block_rows):
     rng = np.random.default_rng(4)
