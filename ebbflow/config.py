@@ -55,9 +55,10 @@ class Study:
     min_avg: float = 0.0
     min_res_share: float = 0.2
     ward_groups: int = 4
-    # Cell group names by Ward label, and destination overrides by zone.
-    group_names: tuple[tuple[int, str], ...] = (
-        (0, "Increasing"), (1, "Decreasing2"), (2, "Stable"), (3, "Decreasing1"))
+    # Names of the cell groups, from the one that gained most residents to the one that
+    # lost most; or a name for each Ward label.  Then destination names by zone.
+    group_order: tuple[str, ...] = ("Increasing", "Stable", "Decreasing1", "Decreasing2")
+    group_names: tuple[tuple[int, str], ...] = ()
     zone_names: tuple[tuple[int, str], ...] = (
         (0, "Home"), (2, "Texas"), (3, "US"), (-1, "Inactive"))
     ungrouped_name: str = "Metro"

@@ -134,10 +134,3 @@ def drop_flagged(df: DataFrame, flag: str = "highway") -> DataFrame:
 def keep_devices(df: DataFrame, devices: DataFrame, key: str = "ad_id") -> DataFrame:
     """All rows of the given devices (a semi join: rows outside the study area are kept too)."""
     return df.join(devices.select(key), key, "left_semi")
-
-
-def parse_timestamp(c, truncate: str | None = None) -> Column:
-    """Text to a timestamp, null when it does not parse; optionally truncated (``minute``, ``hour``)."""
-    c = F.col(c) if isinstance(c, str) else c
-    ts = F.try_to_timestamp(c)
-    return F.date_trunc(truncate, ts) if truncate else ts

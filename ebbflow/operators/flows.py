@@ -118,10 +118,12 @@ def incident_subgraph(edges: DataFrame, nodes: DataFrame, direction: str = "in")
     return e.join(nodes.select(F.col("node").alias(end)), end, "left_semi").select("origin", "destination", "weight")
 
 
-def label_edges(edges: DataFrame, cell_groups: DataFrame, study: Study = DEFAULT) -> DataFrame:
-    """Edges with ``label_o``, ``label_d``: group names of their cells, with destination-zone overrides."""
-    names = dict(study.group_names)
-    g = cell_groups.select(F.col("cell_id").alias("_cell"), recode("label", names).alias("_name"))
+def label_edges(edges: DataFrame, cell_names: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """Edges with ``label_o``, ``label_d``: group names of their cells, with destination-zone overrides.
+
+    ``cell_names`` has ``cell_id`` and the ``name`` of its group.
+    """
+    g = cell_names.select(F.col("cell_id").alias("_cell"), F.col("name").alias("_name"))
     go, gd = g.alias("go"), g.alias("gd")
     j = (edges.join(go, F.col("origin") == F.col("go._cell"), "left")
          .join(gd, F.col("destination") == F.col("gd._cell"), "left"))

@@ -1,9 +1,9 @@
 """Place types from hour profiles, and the home and daily place of each device.
 
 Places are typed by k-means on their smoothed hour profiles.  k-means numbers
-its clusters arbitrarily, so the caller maps cluster numbers to roles (0 work,
-1 home, 2 popular spot, 3 mixed); :func:`infer_roles` offers a mapping from the
-clock hours at which the places of each cluster are visited.
+its clusters arbitrarily, so clusters get roles (0 work, 1 home, 2 popular spot,
+3 mixed) from the hours at which their places are visited (:func:`cluster_roles`),
+unless the caller maps their numbers to roles.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from ebbflow.functions.text import recode
 from ebbflow.operators.kmeans import fit_kmeans
 
 WORK, HOME, POPULAR, MIXED = 0, 1, 2, 3
+ROLE_NAMES = {WORK: "work", HOME: "home", POPULAR: "popular spot", MIXED: "mixed"}
+# Roles in the order in which they are given out, each with the share that decides it.
+SHARES = ((HOME, "night"), (WORK, "workday"), (POPULAR, "evening"))
 
 
 def hour_profiles(places: DataFrame, span: float = 3.0) -> DataFrame:
@@ -33,34 +36,33 @@ def type_kmeans(profiles: DataFrame, k: int = 4, seed: int = 1987, restarts: int
     return fitted.select("ad_id", "labels", F.col("cluster").alias("kmeans"), "distance")
 
 
-def infer_roles(assigned: DataFrame, shares: DataFrame) -> dict[int, int]:
-    """Map cluster numbers to roles from the clock hours of their places.
+def cluster_roles(assigned: DataFrame, shares: DataFrame) -> dict[int, dict]:
+    """Role of each k-means cluster, with the mean ``night``, ``workday`` and ``evening`` shares of its places.
 
-    ``shares`` holds per place ``night_share``, ``work_share`` and ``days`` (see
-    :func:`ebbflow.operators.places.clock_shares`).  Home is the cluster with the
-    largest mean night share, work the one with the largest weekday working-hours
-    share among the rest, popular spot the remaining one visited on the fewest
-    days, mixed the last.  Only one row per cluster reaches the driver.
+    ``shares`` has these for each place (:func:`ebbflow.operators.places.clock_shares`).
+    Home is the cluster with the largest night share; of the others, work has the largest
+    workday share; of those left, the popular spot has the largest evening share; the
+    last is mixed.  Ties go to the cluster with the first place by device and number, so
+    the clusters' numbers play no part.  One row for each cluster reaches the driver.
     """
-    per = (assigned.join(shares, ["ad_id", "labels"])
-           .groupBy("kmeans").agg(F.avg("night_share").alias("night"), F.avg("work_share").alias("work"),
-                                  F.avg("days").alias("days"))).collect()
-    stats = {r["kmeans"]: r for r in per}
-    left = sorted(stats)
-    roles: dict[int, int] = {}
-
-    def pick(score):
-        best = max(left, key=lambda c: (score(stats[c]), -c))
-        left.remove(best)
-        return best
-
-    for role, score in ((HOME, lambda r: r["night"]), (WORK, lambda r: r["work"]),
-                        (POPULAR, lambda r: -r["days"])):
+    names = [name for _, name in SHARES]
+    left = [r.asDict(recursive=True) for r in assigned.join(shares, ["ad_id", "labels"]).groupBy("kmeans").agg(
+        *(F.avg(n).alias(n) for n in names), F.min(F.struct("ad_id", "labels")).alias("first")).collect()]
+    left.sort(key=lambda c: (c["first"]["ad_id"], c["first"]["labels"]))
+    roles = {}
+    for role, share in SHARES:
         if left:
-            roles[pick(score)] = role
-    for c in left:
-        roles[c] = MIXED
-    return roles
+            best = max(left, key=lambda c: round(c[share], 12))  # the first of equal ones
+            left.remove(best)
+            roles[best["kmeans"]] = {"type": role, **{n: best[n] for n in names}}
+    return roles | {c["kmeans"]: {"type": MIXED, **{n: c[n] for n in names}} for c in left}
+
+
+def place_roles(assigned: DataFrame, roles: dict[int, dict]) -> DataFrame:
+    """``ad_id, labels, type, role, night, workday, evening``: each place with its cluster's role and shares."""
+    rows = [(k, r["type"], ROLE_NAMES[r["type"]], *(r[n] for _, n in SHARES)) for k, r in roles.items()]
+    table = assigned.sparkSession.createDataFrame(rows, "kmeans int, type int, role string, night double, workday double, evening double")
+    return assigned.join(F.broadcast(table), "kmeans").select("ad_id", "labels", *table.columns[1:])
 
 
 def typed_places(places: DataFrame, assigned: DataFrame, roles: dict[int, int]) -> DataFrame:

@@ -168,17 +168,16 @@ def summarize_places(labelled: DataFrame, scaled: DataFrame) -> DataFrame:
     return places.unionByName(flat)
 
 
-def clock_shares(labelled: DataFrame, night=(20, 7), work=(9, 17)) -> DataFrame:
-    """``ad_id, labels, night_share, work_share, days`` of each place from its fixes' clock hours.
+def clock_shares(labelled: DataFrame) -> DataFrame:
+    """``ad_id, labels, night, workday, evening``: shares of each place's fixes by local time.
 
-    Night is local ``night[0]``:00 to ``night[1]``:00; work is weekdays from
-    ``work[0]``:00 to ``work[1]``:00.
+    Night is 20:00 to 06:59, workday Monday to Friday from 07:00 to 19:59, evening
+    17:00 to 21:59 on any day.
     """
     pts = labelled.filter(F.col("cluster") >= 0)
     h = F.col("hour")
-    is_night = (h >= night[0]) | (h < night[1])
-    is_work = (F.weekday("date") < 5) & (h >= work[0]) & (h < work[1])
     shares = pts.groupBy("ad_id", "cluster").agg(
-        F.avg(is_night.cast("double")).alias("night_share"), F.avg(is_work.cast("double")).alias("work_share"),
-        F.count_distinct("date").alias("days"))
+        F.avg(((h >= 20) | (h < 7)).cast("double")).alias("night"),
+        F.avg(((F.weekday("date") < 5) & h.between(7, 19)).cast("double")).alias("workday"),
+        F.avg(h.between(17, 21).cast("double")).alias("evening"))
     return shares.join(number_clusters(labelled), ["ad_id", "cluster"]).drop("cluster")

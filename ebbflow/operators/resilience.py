@@ -167,3 +167,16 @@ def recovery_times(trend: DataFrame, study: Study = DEFAULT, tolerance: float =
     return out.select("cell_id", "depth", "depth_date", "recovery_date",
                       F.when(F.col("depth") >= F.lit(-tolerance), 0)
                       .otherwise(F.datediff("recovery_date", F.lit(i0))).alias("days_to_recover"))
+
+
+def name_groups(labels: DataFrame, measures: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``cell_id, name, group_auc_2``: groups named in the order of their cells' mean ``auc_2``, largest first.
+
+    Ties go to the group with the first cell id, so the groups' numbers play no part.
+    Groups beyond the list of names are called after their place.
+    """
+    cells = labels.join(measures.select("cell_id", "auc_2"), "cell_id")
+    groups = cells.groupBy("label").agg(F.avg("auc_2").alias("group_auc_2"), F.min("cell_id").alias("first"))
+    place = F.row_number().over(Window.orderBy(F.desc(F.round("group_auc_2", 12)), "first"))  # one row for each group
+    name = F.coalesce(F.get(F.array(*map(F.lit, names)), place - 1), F.concat(F.lit("Group "), place.cast("string")))
+    return cells.join(groups.select("label", "group_auc_2", name.alias("name")), "label").select("cell_id", "name", "group_auc_2")

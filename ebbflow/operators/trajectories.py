@@ -130,3 +130,25 @@ def zone_patterns(traj: DataFrame, study: Study = DEFAULT) -> DataFrame:
                            region=study.region_box).cast("string") for n in names]
     return (traj.filter(located).groupBy(F.concat_ws(",", *zones).alias("pattern"))
             .agg(F.count(F.lit(1)).alias("devices")))
+
+
+def daily_zones(residents: DataFrame, daily: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """``date, zone, devices, share``: where the residents were on each day of the tracking calendar.
+
+    ``residents`` has ``ad_id, x_home, y_home``, ``daily`` a position or nulls for each
+    device and date.  Zones are -1 unseen, 0 home cell, 1 metro box, 2 region box and 3
+    farther away; a zone without devices has 0.  Days are independent of each other.
+    """
+    x, y = adaptive_cell("lon", "lat", study.metro_box, study.region_box)
+    seen = (residents.select("ad_id", "x_home", "y_home").join(daily.select("ad_id", "date", x.alias("x"), y.alias("y")), "ad_id")
+            .select("date", classify_zone("x", "y", "x_home", "y_home", metro=study.metro_box, region=study.region_box).alias("zone"))
+            .groupBy("date", "zone").agg(F.count(F.lit(1)).alias("seen")))
+    days = (residents.agg(F.count(F.lit(1)).alias("all"))
+            .select("all", F.explode(F.sequence(*map(F.lit, study.tracking))).alias("date"))
+            .select("all", "date", F.explode(F.array(*map(F.lit, (-1, 0, 1, 2, 3)))).alias("zone")))
+    # a resident without any daily position is unseen on every day
+    located = seen.groupBy("date").agg(F.sum("seen").alias("located"))
+    rest = F.when(F.col("zone") == -1, F.col("all") - F.coalesce("located", F.lit(0))).otherwise(0)
+    devices = F.coalesce("seen", F.lit(0)) + rest
+    return (days.join(seen, ["date", "zone"], "left").join(located, "date", "left")
+            .select("date", "zone", devices.alias("devices"), F.try_divide(devices.cast("double"), F.col("all")).alias("share")))

@@ -22,7 +22,8 @@ def aid_damage_by_zip(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     return damage.damage_by_zip(run.table("aid_owners"), run.table("aid_renters"), hh, study)
 
 
-def _tract_damage(run: Run) -> DataFrame:
+def tract_damage(run: Run) -> DataFrame:
+    """Damage rates of the tracts' ZIP codes, from the run's aid, household and crosswalk tables."""
     hh = damage.household_counts(run.table("acs_households"))
     rates = damage.damage_by_zip(run.table("aid_owners"), run.table("aid_renters"), hh, run.study)
     return damage.damage_by_tract(run.table("tract_zip"), rates, hh, run.study)
@@ -31,7 +32,7 @@ def _tract_damage(run: Run) -> DataFrame:
 def aid_damage_by_tract(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """ZIP damage rates spread to tracts through the crosswalk; the table is written."""
     run = Run(spark, data_dir, study, "aid_damage_by_tract")
-    return run.save(_tract_damage(run), "tract_damage")
+    return run.save(tract_damage(run), "tract_damage")
 
 
 def aid_amounts_by_zip(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
@@ -44,4 +45,4 @@ def damage_by_cell_group(spark: SparkSession, data_dir: str, study: Study = DEFA
     """Damaged homes per household in the tracts of each Ward group's cells."""
     from ebbflow.plans.resilience import WardRun
     run = WardRun(spark, data_dir, study, "damage_by_cell_group")
-    return damage.damage_by_group(run.labels, run.table("grid_cells"), _tract_damage(run))
+    return damage.damage_by_group(run.labels, run.table("grid_cells"), tract_damage(run))

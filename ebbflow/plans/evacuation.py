@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.config import CENSUS_COLUMNS, DEFAULT, Study
 from ebbflow.functions.geo import cell_id
+from ebbflow.functions.text import recode
 from ebbflow.operators import census, flows, stats, trajectories
 from ebbflow.operators.census import cell_tracts
 from ebbflow.plans.places import PlacesRun
@@ -69,6 +70,12 @@ def evacuation_origin_destination(spark: SparkSession, data_dir: str, study: Stu
     return _run(spark, data_dir, study, "evacuation_origin_destination").od
 
 
+def daily_displacement(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
+    """Resident devices per day at home, elsewhere in the metro area, in the region, farther away or unseen."""
+    r = _run(spark, data_dir, study, "daily_displacement")
+    return trajectories.daily_zones(r.od, r.daily, study)
+
+
 def status_patterns(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Devices per sequence of home, away or inactive status over the periods."""
     return trajectories.status_patterns(_run(spark, data_dir, study, "status_patterns").trajectories, study)
@@ -131,8 +138,10 @@ def zone_incident_subgraph(spark: SparkSession, data_dir: str, study: Study = DE
 
 def _crosstab(r) -> DataFrame:
     from ebbflow.plans.resilience import WardRun
-    groups = WardRun(r.spark, r.data_dir, r.study, "groups", out_dir=r.path("resilience"), fixes=r.fixes).labels
-    return flows.flow_crosstab(flows.label_edges(r.edges, groups, r.study))
+    ward = WardRun(r.spark, r.data_dir, r.study, "groups", out_dir=r.path("resilience"), fixes=r.fixes)
+    given = dict(r.study.group_names)
+    names = ward.labels.select("cell_id", recode("label", given).alias("name")) if given else ward.named
+    return flows.flow_crosstab(flows.label_edges(r.edges, names, r.study))
 
 
 def flow_group_crosstab(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:

@@ -24,8 +24,8 @@ class PlacesRun(Run):
     """Steps of the place-finding job, each computed at most once."""
 
     def __init__(self, spark, data_dir, study: Study = DEFAULT, name="places", out_dir=None,
-                 roles: dict[int, int] | None = None):
-        super().__init__(spark, data_dir, study, name, out_dir)
+                 roles: dict[int, int] | None = None, fixes: DataFrame | None = None):
+        super().__init__(spark, data_dir, study, name, out_dir, fixes)
         self._roles = roles
 
     @cached_property
@@ -77,9 +77,13 @@ class PlacesRun(Run):
         return self.save(place_types.type_kmeans(self.profiles, self.study.place_types, self.study.kmeans_seed),
                          "place_kmeans")
 
+    @cached_property
+    def cluster_roles(self) -> dict[int, dict]:
+        return place_types.cluster_roles(self.kmeans, places.clock_shares(self.labelled))
+
     @cached_property
     def roles(self) -> dict[int, int]:
-        return self._roles or place_types.infer_roles(self.kmeans, places.clock_shares(self.labelled))
+        return self._roles or {cluster: role["type"] for cluster, role in self.cluster_roles.items()}
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -168,6 +172,12 @@ def place_type_kmeans(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     return PlacesRun(spark, data_dir, study, "place_type_kmeans").kmeans
 
 
+def place_type_roles(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
+    """Each place's role (work, home, popular spot, mixed) and the clock shares that decided it."""
+    r = PlacesRun(spark, data_dir, study, "place_type_roles")
+    return place_types.place_roles(r.kmeans, r.cluster_roles)
+
+
 def place_type_elbow(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Elbow curve of the place hour profiles for k = 1..9."""
     r = PlacesRun(spark, data_dir, study, "place_type_elbow")

@@ -122,6 +122,11 @@ class WardRun(ResilienceRun):
         labelled = label_groups(roots, names)
         return labelled.join(names, "leaf").select(F.col("name").alias("cell_id"), "label")
 
+    @cached_property
+    def named(self) -> DataFrame:
+        """Each cell's group name, by how the group's residents changed: ``cell_id, name, group_auc_2``."""
+        return resilience.name_groups(self.labels, self.measures, self.study.group_order)
+
     @cached_property
     def resilience_table(self) -> DataFrame:
         """The resilience table: adjusted curve, group, areas, extremes and coordinates."""
@@ -178,6 +183,11 @@ def ward_cell_groups(spark: SparkSession, data_dir: str, study: Study = DEFAULT)
     return WardRun(spark, data_dir, study, "ward_cell_groups").labels
 
 
+def cell_group_names(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
+    """Each eligible cell's group, named by how its residents changed, with the group's mean signed area."""
+    return WardRun(spark, data_dir, study, "cell_group_names").named
+
+
 def cell_resilience_measures(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Per eligible cell: adjusted curve, areas, impact depth and height, coordinates and group."""
     return WardRun(spark, data_dir, study, "cell_resilience_measures").resilience_table

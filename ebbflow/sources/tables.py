@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbflow.functions.timeparts import parse_timestamp
 from ebbflow.sources import fs
 
 PING_SCHEMA = T.StructType([
@@ -131,16 +133,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(spark, data_dir, name))
 
 
+# How the feed writes text: null is an empty field, empty text a pair of quotes; a quoted
+# field may hold commas, doubled quotes, backslashes, line breaks and outer spaces.
+FEED_TEXT = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_pings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan raw pings with the fixed 17-column schema.
 
-    ``fmt='csv'`` reads the headerless text delivery of the feed (sixteen feed
-    columns followed by the ingestion date).
+    ``fmt='csv'`` reads the text delivery of the feed: headerless files of the sixteen
+    feed columns in a folder ``ingest_date=<date>`` for each day.  A field that does not
+    read as its type becomes null and its row stays.
     """
-    reader = spark.read.schema(PING_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", "false").csv(path)
-    return reader.parquet(path)
+    if fmt != "csv":
+        return spark.read.schema(PING_SCHEMA).parquet(path)
+    text = ", ".join(f"`{c}` string" for c in FEED_COLUMNS) + ", ingest_date date"
+    # A record may span lines, so a file is read by one task; the feed delivers many files a day.
+    # The reader takes an empty field for the null value, which no text can hold, and so keeps it apart from "".
+    raw = spark.read.schema(text).options(**FEED_TEXT, nullValue="\uffff", emptyValue="", multiLine="true").csv(path)
+    return raw.select(*(parse_timestamp(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                        else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields))
 
 
 def read_fixes(spark: SparkSession, path: str) -> DataFrame:

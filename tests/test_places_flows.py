@@ -63,7 +63,7 @@ def test_top_nodes_with_few_nodes_returns_all_located(spark):
 def test_crosstab_and_shares(spark):
     edges = spark.createDataFrame([("c1", "c2", 0, 1, 3), ("c1", "missing", 0, -1, 1), ("c3", "x", 0, 2, 2)],
                                   "origin string, destination string, loc_o int, loc_d int, weight long")
-    groups = spark.createDataFrame([("c1", 0), ("c2", 2)], "cell_id string, label int")
+    groups = spark.createDataFrame([("c1", "Increasing"), ("c2", "Stable")], "cell_id string, name string")
     ct = flows.flow_crosstab(flows.label_edges(edges, groups, DEFAULT))
     got = {(r.label_o, r.label_d): r.weight for r in ct.collect()}
     assert got == {("Increasing", "Stable"): 3, ("Increasing", "Inactive"): 1, ("Metro", "Texas"): 2,

@@ -138,7 +138,7 @@ def test_jobs_read_a_stored_fix_table_or_only_the_months_they_need(spark, sf0001
 
 def test_jobs_read_the_text_feed(spark, sf0001, tmp_path):
     pings = Run(spark, sf0001).pings
-    pings.write.csv(str(tmp_path / "pings"), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    pings.write.partitionBy("ingest_date").csv(str(tmp_path / "pings"), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", escape='"')
     spark.conf.set(PING_FORMAT, "csv")
     try:
         text = sorted(map(str, bucket_pings(Run(spark, str(tmp_path)).pings).select("ts", "ad_id", "lon", "lat", "activity").collect()))
