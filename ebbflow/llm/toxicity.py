@@ -93,11 +93,12 @@ class ToxicityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: dict[int, int], max_chars: int) -> tuple[list, dict]:
-    """About so many texts of each class (toxic, text), chosen by a hash of the id, and the count of each class.
+    """About so many texts of each class (toxic, text), chosen by a hash of the id, and the count of each class among ``docs``.
 
     Of a longer text one stretch of ``max_chars`` characters is taken, from a place the hash decides.
     """
-    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
+    known = (labels.filter("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     counts = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30))
     share = F.when(F.col("toxic") == 1, 2.0 ** 30 * per_class[1] / counts.get(1, 1)).otherwise(
@@ -162,7 +163,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, toxi
     ``docs`` and ``labelled`` need ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic`` (0, 1 or null); other columns are ignored.  Returns one row per input row:
     ``doc_id, score, predicted``; ``predicted`` is 1 from a score of 0.5.  A null or empty
-    text has no evidence and so a low score.  The model is fitted on about
+    text has no evidence and so a low score.  Only labels of ``labelled`` documents are
+    used; of two labels for one id the toxic one counts.  The model is fitted on about
     ``toxic_texts`` and ``ordinary_texts`` labelled rows, at most ``max_chars`` characters
     of each.  Where the labels lack one class, every score is 0.
     """

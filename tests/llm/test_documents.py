@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ebbflow.llm.common import written
 from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
 from ebbflow.llm.ngram_join import least_matches, ngram_join, shared_counts
@@ -120,20 +121,30 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert count.get((0, 1), 0) < 0.01 * count[0, 0]
 
 
-def test_unlearned_languages_and_shuffled_letters_are_rejected(spark):
+def test_unlearned_languages_and_shuffled_letters_are_rejected(spark, tmp_path):
     rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).filter("length(text) > 100")
     learn, held = rows.filter("doc_id % 4 != 2 and lang != 'de'"), rows.filter("doc_id % 4 = 2")
     # gibberish made for the test from the letters of real texts
     shuffled = held.withColumn("text", F.array_join(F.shuffle(F.split(F.substring("text", 1, 1000), ""), 3), "")).withColumn("lang", F.lit("none"))
     mixed = held.filter("lang = 'en'").limit(200).crossJoin(held.filter("lang = 'fr'").limit(1).select(F.col("text").alias("other")))
     mixed = mixed.withColumn("text", F.concat(F.substring("text", 1, 500), F.lit(" "), F.substring("other", 1, 500))).withColumn("lang", F.lit("mixed"))
-    texts = held.unionByName(shuffled).unionByName(mixed.drop("other")).withColumn("doc_id", F.monotonically_increasing_id()).localCheckpoint()
+    texts = written(held.unionByName(shuffled).unionByName(mixed.drop("other")).withColumn("doc_id", F.monotonically_increasing_id()), str(tmp_path), "texts")
     found = predict_languages(texts, learn).join(texts.select("doc_id", "lang"), "doc_id")
     share = {r[0]: r[1] for r in found.groupBy("lang").agg(F.avg(F.col("accepted").cast("int"))).collect()}
     assert share["de"] < 0.2 and share["none"] < 0.02, share
     assert min(share[k] for k in ("en", "fr", "es", "mixed")) > 0.98, share
 
 
+def test_labels_of_other_documents_play_no_part(spark):
+    learn = docs(spark, ["you awful fool" if i % 3 == 0 else f"a calm day {i}" for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    held = spark.createDataFrame([(i, i % 2) for i in range(200, 900)], "doc_id bigint, toxic int")
+    texts = docs(spark, ["a fool", "awful", "a calm day", None], 300)
+    scores = [sorted(map(tuple, score_toxicity(texts, learn, known).collect()))
+              for known in (labels, labels.union(held), labels.union(held.selectExpr("doc_id", "1 as toxic")))]
+    assert scores[0] == scores[1] == scores[2] and scores[0][0][2] == 1 and scores[0][2][2] == 0
+
+
 def test_classifiers_on_odd_texts(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, toxic int")
     learn = docs(spark, ["you awful fool" if i % 2 else "a calm day" for i in range(40)])
