@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +62,19 @@ class FixStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
-    def _open_windows(self, before_epoch: int):
-        """Open windows and feed horizon left by the latest finished epoch before ``before_epoch``."""
+    def _last_epoch(self, before: int = 1 << 62) -> int | None:
+        """The latest finished epoch before the given one."""
         root = self.path("open")
-        epochs = sorted(int(n.split("=")[1]) for n in fs.list_names(self.spark, root)
-                        if n.startswith("epoch=") and int(n.split("=")[1]) < before_epoch
-                        and fs.exists(self.spark, os.path.join(root, n, "_HORIZON")))
-        if not epochs:
+        return max((int(n.split("=")[1]) for n in fs.list_names(self.spark, root)
+                    if n.startswith("epoch=") and int(n.split("=")[1]) < before
+                    and fs.exists(self.spark, os.path.join(root, n, "_HORIZON"))), default=None)
+
+    def _open_windows(self, before_epoch: int = 1 << 62):
+        """Open windows and feed horizon left by the latest finished epoch before ``before_epoch``."""
+        last = self._last_epoch(before_epoch)
+        if last is None:
             return None, None
-        folder = os.path.join(root, f"epoch={epochs[-1]}")
+        folder = os.path.join(self.path("open"), f"epoch={last}")
         text = fs.read_text(self.spark, os.path.join(folder, "_HORIZON")).strip()
         horizon = dt.date.fromisoformat(text) if text else None
         try:
@@ -114,13 +119,21 @@ class FixStream:
         query.awaitTermination()
 
     def flush(self) -> None:
-        """At the end of the feed, append the windows that are still open."""
-        state, _ = self._open_windows(1 << 62)
+        """Finish the windows that are still open, as if the feed ended here.
+
+        They count until the stream goes on; the next epoch then carries them further.
+        """
+        state, _ = self._open_windows()
         if state is not None:
-            _finish(state).write.mode("overwrite").parquet(os.path.join(self.path("fixes"), "epoch=final"))
+            _finish(state).write.mode("overwrite").parquet(self._flushed())
+
+    def _flushed(self) -> str:
+        return os.path.join(self.path("flushed"), f"epoch={self._last_epoch()}")
 
     def fixes(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("fixes")).select(*FIX_COLUMNS)
+        """All finished windows, one row for each device and window."""
+        paths = [self.path("fixes"), *([self._flushed()] if fs.exists(self.spark, self._flushed()) else [])]
+        return reduce(DataFrame.unionByName, (self.spark.read.parquet(p).select(*FIX_COLUMNS) for p in paths))
 
     def late_rows(self) -> DataFrame:
         return self.spark.read.schema(PING_SCHEMA).parquet(self.path("late"))

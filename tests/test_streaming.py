@@ -74,6 +74,17 @@ def test_stream_equals_batch_of_timely_pings_across_a_restart(spark, tmp_path):
     assert late.count() == pings.count() - timely.filter(timely.timestamp.isNotNull()).count()
 
 
+def test_windows_flushed_early_are_not_repeated_when_the_stream_goes_on(spark, tmp_path):
+    pings = _feed(spark)
+    days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    timely = pings.filter(~late_flag(2, strict=True))
+    for known in (days[:3], days):
+        _land(pings, landing, [d for d in known if known is not days or d not in days[:3]])
+        got = stream_fixes(spark, landing, out)
+        assert _same(got, bucket_pings(timely.filter(timely.ingest_date.isin(known))))
+
+
 def test_a_day_split_over_triggers_gives_one_row_per_window(spark, tmp_path):
     ping = (1, "app", "dev-a", "idfa", "US", "x", "m", "ios", "1", 29.0, -95.0, D(2017, 8, 1, 3), "ip", 1.0, "1", True,
             dt.date(2017, 8, 3))
