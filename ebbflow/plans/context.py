@@ -3,8 +3,9 @@
 Intermediate tables that later steps reuse are written once under the run folder
 and read back, which both cuts lineage and lets a date filter prune partitions.
 
-Two session settings say what a job starts from: ``ebbflow.fixes`` is the path of a
-stored fix table, which every job then reads instead of building its own, and
+Two session settings say what a job starts from: ``ebbflow.fixes.<data_dir>`` is the path
+of a stored fix table, which every job on that data folder then reads instead of building
+its own, and
 ``ebbflow.pings.format`` is ``parquet`` (the default) or ``csv``.
 """
 
@@ -22,7 +23,7 @@ from ebbflow.operators.fixes import bucket_pings, study_area
 from ebbflow.session import prepare, run_folder
 from ebbflow.sources.tables import read_fixes, read_pings, read_table, table_location
 
-STORED_FIXES = "ebbflow.fixes"
+STORED_FIXES = "ebbflow.fixes."
 PING_FORMAT = "ebbflow.pings.format"
 
 
@@ -69,13 +70,17 @@ class Run:
     @cached_property
     def fixes(self) -> DataFrame:
         """The fixes of all pings: the stored fix table, or one built once per run."""
-        stored = self.spark.conf.get(STORED_FIXES, None)
-        return read_fixes(self.spark, stored) if stored else self.build_fixes()
+        return read_fixes(self.spark, self.stored_fixes) if self.stored_fixes else self.build_fixes()
+
+    @property
+    def stored_fixes(self) -> str | None:
+        """Path of the stored fix table of this data folder."""
+        return self.spark.conf.get(STORED_FIXES + self.data_dir.rstrip("/"), None)
 
     @cached_property
     def study_fixes(self) -> DataFrame:
         """Study-area fixes, with date pruning; without a table of all fixes, only the study's months are built."""
-        if "fixes" in self.__dict__ or self.spark.conf.get(STORED_FIXES, None):
+        if "fixes" in self.__dict__ or self.stored_fixes:
             return study_area(self.fixes, self.study)
         start, end = (dt.datetime.combine(d, dt.time()) for d in (
             self.study.extract_start, self.study.extract_end + dt.timedelta(days=1)))

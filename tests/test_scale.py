@@ -127,13 +127,14 @@ def test_jobs_read_a_stored_fix_table_or_only_the_months_they_need(spark, sf0001
     built = sorted(map(str, run.study_fixes.collect()))
     assert "fixes" not in run.__dict__  # only the study's months were built
     ping_fixes_5min(spark, sf0001, out_dir=str(tmp_path))
-    spark.conf.set(STORED_FIXES, str(tmp_path / "fixes"))
+    spark.conf.set(STORED_FIXES + sf0001, str(tmp_path / "fixes"))
     try:
         stored = ResilienceRun(spark, sf0001).study_fixes
         assert str(tmp_path) in stored.inputFiles()[0]
         assert sorted(map(str, stored.collect())) == built
+        assert ResilienceRun(spark, str(tmp_path)).stored_fixes is None  # another data folder has its own table
     finally:
-        spark.conf.unset(STORED_FIXES)
+        spark.conf.unset(STORED_FIXES + sf0001)
 
 
 def test_jobs_read_the_text_feed(spark, sf0001, tmp_path):
