@@ -8,7 +8,8 @@ merged three times, and every time the whole text is part of the grouping key:
    very frequent text are spread over ``salts`` tasks;
 3. the winners of the salts are merged by (digest, text).
 
-The digest only routes rows; it never decides equality on its own.
+The digest routes rows; whether texts are equal is decided by the texts.  At the end
+each document finds its group by the 256-bit digest, so that texts are not sent again.
 """
 
 from __future__ import annotations
