@@ -3,6 +3,7 @@
 Each stage takes the documents that its predecessor kept, and its decisions take
 effect.  :func:`run` writes every stage's result as Parquet and reads it back as the
 next one's input, so that a lost executor or a stopped run repeats one stage at most.
+Decisions are joined back by ``doc_id``: documents without an id are dropped at the first stage.
 """
 
 from __future__ import annotations
