@@ -90,27 +90,28 @@ def nightly_home(nights: DataFrame, baseline: DataFrame, study: Study = DEFAULT)
 
 def coverage_stats(flagged: DataFrame, nights: DataFrame, homes: DataFrame) -> DataFrame:
     """Rows, devices and activity of study fixes in slices: all, road, off road,
-    night and day, and baseline nights of devices with firm or weak homes."""
-    def stats(df, name):
-        return df.agg(F.lit(name).alias("slice"), F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("ad_id").alias("devices"),
-                      F.coalesce(F.sum("activity"), F.lit(0)).cast("long").alias("activity"))
-
-    off = flagged.filter(~F.col("highway"))
-    night_keys = nights.select("ad_id", "ts")
-    base_nights = nights.filter(F.col("period") == "baseline")
-    firm = homes.filter(F.col("cell_id").isNotNull()).select("ad_id")
-    weak = homes.filter(F.col("cell_id").isNull()).select("ad_id")
-    parts = [
-        stats(flagged, "all"),
-        stats(flagged.filter(F.col("highway")), "road"),
-        stats(off, "off_road"),
-        stats(nights, "night"),
-        stats(off.join(night_keys, on=["ad_id", "ts"], how="left_anti"), "day"),
-        stats(base_nights.join(firm, on="ad_id", how="left_semi"), "home_firm"),
-        stats(base_nights.join(weak, on="ad_id", how="left_semi"), "home_weak"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    night and day, and baseline nights of devices with firm or weak homes.
+
+    Fixes are summed up per device first; the slices are sums over the devices.
+    """
+    def sums(df, **slices):
+        """``<slice>_n`` and ``<slice>_a``: rows and activity of each device in the slices."""
+        return df.groupBy("ad_id").agg(*(c for name, keep in slices.items() for c in (
+            F.count_if(keep).alias(f"{name}_n"), F.coalesce(F.sum(F.when(keep, F.col("activity"))), F.lit(0)).alias(f"{name}_a"))))
+
+    by_day = sums(flagged, all=F.lit(True), road=F.col("highway"))
+    by_night = sums(nights, night=F.lit(True), base=F.col("period") == "baseline")
+    devices = (by_day.join(by_night, "ad_id", "left").join(homes.select("ad_id", F.lit(True).alias("known"), F.col("cell_id").isNotNull().alias("firm")), "ad_id", "left")
+               .na.fill(0))
+
+    def total(name, value):
+        n, a = value("n"), value("a")
+        return F.struct(F.lit(name).alias("slice"), F.coalesce(F.sum(n), F.lit(0)).alias("rows"), F.count_if(n > 0).alias("devices"),
+                        F.coalesce(F.sum(a), F.lit(0)).cast("long").alias("activity")).alias(name)
+
+    slices = {
+        "all": lambda k: F.col(f"all_{k}"), "road": lambda k: F.col(f"road_{k}"), "off_road": lambda k: F.col(f"all_{k}") - F.col(f"road_{k}"),
+        "night": lambda k: F.col(f"night_{k}"), "day": lambda k: F.col(f"all_{k}") - F.col(f"road_{k}") - F.col(f"night_{k}"),
+        "home_firm": lambda k: F.when(F.col("firm"), F.col(f"base_{k}")), "home_weak": lambda k: F.when(F.col("known") & ~F.col("firm"), F.col(f"base_{k}")),
+    }
+    return devices.agg(*(total(name, value) for name, value in slices.items())).select(F.inline(F.array(*slices)))
