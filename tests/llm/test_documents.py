@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ebbflow.llm.common import written
@@ -14,7 +15,7 @@ from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
 from ebbflow.llm.ngram_join import least_matches, ngram_join, shared_counts
 from ebbflow.llm.packing import pack_documents, sum_of_squares
-from ebbflow.llm.sentencepiece_codec import decode_ids, encode_texts, piece_table
+from ebbflow.llm.sentencepiece_codec import PieceCoder, decode_ids, encode_texts, piece_table
 from ebbflow.llm.token_ids import ChunkEncoder, tokenizer_file
 from ebbflow.llm.token_store import CodedIds, encode_ids, stored_documents, write_token_store
 from ebbflow.llm.toxicity import score_toxicity
@@ -155,6 +156,19 @@ def test_classifiers_on_odd_texts(spark):
     assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
 
 
+def test_sentencepiece_without_spaces_and_with_repeats():
+    """Long words, runs of one character and overlapping pieces, made up for the test, equal the library's ids."""
+    from sentencepiece import SentencePieceProcessor
+    library = SentencePieceProcessor(model_file=tokenizer_file(None, "piece_bpe_32k.model"))
+    rng = np.random.default_rng(3)
+    alphabets = ["ab", "abc ", "etaoins ", "=- ", "abcdefghijklmnopqrstuvwxyz", "日本語のは。"]
+    texts = ["".join(rng.choice(list(alphabets[i % 6]), rng.integers(0, 60))) for i in range(3000)]
+    texts += ["a" * 5001, "▁ ▁a b▁ c", "".join(rng.choice(list(alphabets[4]), 100_000)), None, ""]
+    rows = [Row(piece=library.id_to_piece(i), id=i, score=None if library.is_byte(i) else library.get_score(i))
+            for i in range(library.get_piece_size()) if not library.is_control(i) and not library.is_unknown(i)]
+    assert PieceCoder(rows).encode(pa.array(texts)).to_pylist() == [library.encode(t or "") for t in texts]
+
+
 def test_sentencepiece_equals_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=tokenizer_file(None, "piece_bpe_32k.model"))
