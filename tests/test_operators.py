@@ -5,6 +5,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 
 from ebbflow.config import DEFAULT
 from ebbflow.operators import census, fixes, flows, homes, resilience, trajectories
@@ -12,7 +13,7 @@ from ebbflow.operators.dbscan import dbscan
 from ebbflow.operators.kmeans import elbow, silhouette
 from ebbflow.operators.places import active_cohort, summarize_places
 from ebbflow.operators.quantiles import exact_quantiles
-from ebbflow.operators.spatial import count_in_polygons, flag_in_polygons
+from ebbflow.operators.spatial import count_in_polygons, flag_in_polygons, locate_points
 from ebbflow.operators.ward import cut_tree, greedy_merges, ward_tree
 from ebbflow.sources.tables import PING_SCHEMA
 
@@ -137,6 +138,31 @@ def test_point_in_polygon_matches_brute_force(spark):
         assert got[k] == (_brute_in(x, y, SQUARE) or _brute_in(x, y, RIGHT)), (x, y)
 
 
+@pytest.mark.parametrize("band,width", [(0.5, 0.5), (0.3, 1.1), (20.0, 0.25), (0.1, 30.0)])
+def test_point_in_polygon_on_tiles_of_any_size(spark, band, width):
+    """Stars with corners on and off the tiles' lines, one of them much wider than a tile; points on corners, edges and elsewhere."""
+    rng = np.random.default_rng(7)
+    rings = {}
+    for i in range(12):
+        turn = np.sort(rng.uniform(0, 2 * np.pi, 9))
+        reach = rng.uniform(0.5, 6, 9)
+        xy = np.stack([4 + reach * np.cos(turn), 3 + reach * np.sin(turn) / 2], axis=1)
+        xy = np.round(xy * 2) / 2 if i % 2 else xy
+        rings[i] = [[*map(tuple, xy.tolist()), tuple(xy[0].tolist())]]
+    rings[12] = [[(-3.0, 6.0), (9.0, -6.0), (9.0, 6.0), (-3.0, 6.0)]]
+    polygons = spark.createDataFrame([(i, [[{"lon": x, "lat": y} for x, y in ring] for ring in r]) for i, r in rings.items()],
+                                     "pid long, rings array<array<struct<lon:double,lat:double>>>")
+    at = np.concatenate([rng.uniform(-4, 10, (600, 2)), np.round(rng.uniform(-4, 10, (600, 2)) * 2) / 2])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(at)], "k int, lon double, lat double")
+    for boundary in ("include", "exclude"):
+        got = {r.k: sorted(r.polygons) for r in locate_points(df, polygons, "pid", boundary=boundary, band=band, width=width).collect()}
+        for k, (x, y) in enumerate(at.tolist()):
+            on = {i for i, r in rings.items() for (a, b), (c, d) in zip(r[0][:-1], r[0][1:])
+                  if (c - a) * (y - b) == (d - b) * (x - a) and min(a, c) <= x <= max(a, c) and min(b, d) <= y <= max(b, d)}
+            inside = {i for i, r in rings.items() if _brute_in(x, y, r)}
+            assert got[k] == sorted(inside | on if boundary == "include" else inside - on), (x, y)
+
+
 def _brute_dbscan(x, eps, m):
     n = len(x)
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))

@@ -39,7 +39,7 @@ def test_home_and_panel_steps_stay_in_the_jvm(spark, sf0001):
         assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
-def test_road_flag_join_broadcasts_the_band_table(spark, sf0001):
+def test_road_flag_join_broadcasts_the_tile_table(spark, sf0001):
     from ebbflow.operators.spatial import flag_in_polygons
     run = ResilienceRun(spark, sf0001)
     plan = _plan(flag_in_polygons(run.study_fixes, run.table("road_buffers"), "buffer_id", "highway"))
