@@ -110,7 +110,9 @@ class WardRun(ResilienceRun):
     @cached_property
     def merges(self) -> DataFrame:
         from ebbflow.operators.ward import ward_tree
-        tree = ward_tree(self.spark, self.leaves.select("id", "vec"), self.path("ward_tree"))
+        # a stopped run's rounds are taken up again, but only for the same vectors
+        mark = self.leaves.agg(F.hex(F.bit_xor(F.xxhash64("id", "vec")))).first()[0]
+        tree = ward_tree(self.spark, self.leaves.select("id", "vec"), self.path(f"ward_tree_{mark}"))
         return self.save(tree, "ward_linkage")
 
     @cached_property
@@ -173,14 +175,20 @@ def resident_panel_wide(spark: SparkSession, data_dir: str, study: Study = DEFAU
                        "baseline", "avg")
 
 
-def ward_linkage_tree(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
-    """Full Ward merge table of the eligible cells' trend curves."""
-    return WardRun(spark, data_dir, study, "ward_linkage_tree").merges
+def ward_linkage_tree(spark: SparkSession, data_dir: str, study: Study = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Full Ward merge table of the eligible cells' trend curves.
+
+    A run with the ``out_dir`` of one that was stopped goes on after the tree's last finished round.
+    """
+    return WardRun(spark, data_dir, study, "ward_linkage_tree", out_dir).merges
 
 
-def ward_cell_groups(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:
-    """Eligible cells split into Ward groups by cutting the full tree."""
-    return WardRun(spark, data_dir, study, "ward_cell_groups").labels
+def ward_cell_groups(spark: SparkSession, data_dir: str, study: Study = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Eligible cells split into Ward groups by cutting the full tree.
+
+    A run with the ``out_dir`` of one that was stopped goes on after the tree's last finished round.
+    """
+    return WardRun(spark, data_dir, study, "ward_cell_groups", out_dir).labels
 
 
 def cell_group_names(spark: SparkSession, data_dir: str, study: Study = DEFAULT) -> DataFrame:

@@ -44,3 +44,12 @@ def test_road_flag_join_broadcasts_the_tile_table(spark, sf0001):
     run = ResilienceRun(spark, sf0001)
     plan = _plan(flag_in_polygons(run.study_fixes, run.table("road_buffers"), "buffer_id", "highway"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_ward_tree_goes_on_where_a_stopped_run_ended(spark, sf0001, tmp_path):
+    from ebbflow.plans.resilience import ward_linkage_tree
+    first = sorted(map(tuple, ward_linkage_tree(spark, sf0001, out_dir=str(tmp_path)).collect()))
+    done = {p: p.stat().st_mtime_ns for p in tmp_path.glob("ward_tree_*/round=*/_DONE")}
+    assert first and done
+    assert sorted(map(tuple, ward_linkage_tree(spark, sf0001, out_dir=str(tmp_path)).collect())) == first
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.glob("ward_tree_*/round=*/_DONE")} == done
