@@ -64,6 +64,13 @@ def test_ward_in_rounds_equals_one_pair_at_a_time(spark, tmp_path, kind, n, loca
     assert sorted(again.collect()) == sorted(tree)
 
 
+def test_a_chain_of_nearest_neighbours_takes_few_rounds(spark, tmp_path):
+    x = 2.0 ** np.arange(20)[:, None]  # every point is nearest to the one before it
+    tree = ward_tree(spark, _vectors(spark, x), str(tmp_path / "t"), local_below=0, block_rows=64).orderBy("step").collect()
+    assert [(r.left, r.right) for r in tree] == [m[:2] for m in _merges_by_definition(x)]
+    assert len(list(tmp_path.glob("t/round=*/_DONE"))) <= 4
+
+
 @pytest.mark.parametrize("kind", ["integers", "repeated"])
 def test_ward_in_one_task_equals_the_definition(kind):
     x = _tied_vectors(kind, 300)
