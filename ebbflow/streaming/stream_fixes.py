@@ -19,22 +19,22 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ebbflow.functions.timeparts import window_start
-from ebbflow.operators.fixes import COORDINATE_SUMS, coordinate_sums, mean_degrees, normalize_device_id
+from ebbflow.operators.fixes import COORDINATE_SUMS, coordinate_parts, mean_degrees, normalize_device_id
 from ebbflow.operators.validation import late_flag
 from ebbflow.sources import fs
 from ebbflow.sources.tables import FIX_COLUMNS, PING_SCHEMA
 
+
 def _partials(pings: DataFrame) -> DataFrame:
-    keyed = pings.select(window_start("timestamp").alias("ts"), normalize_device_id("ad_id").alias("ad_id"),
-                         "longitude", "latitude", "id", "country_code", "device_make")
-    return keyed.groupBy("ts", "ad_id").agg(
-        *coordinate_sums(), F.count("id").alias("activity"), F.min("country_code").alias("country"),
-        F.min("device_make").alias("make"))
+    """Each ping as a window of its own, so that pings and open windows are added up in one aggregation."""
+    return pings.select(window_start("timestamp").alias("ts"), normalize_device_id("ad_id").alias("ad_id"),
+                        *coordinate_parts(), F.col("id").isNotNull().cast("long").alias("activity"),
+                        F.col("country_code").alias("country"), F.col("device_make").alias("make"))
 
 
 def _merge(parts: DataFrame) -> DataFrame:
@@ -86,10 +86,11 @@ class FixStream:
         """Handle one micro-batch; safe to run again for the same epoch."""
         spark = self.spark
         bad = late_flag(self.lateness, strict=True) | F.col("timestamp").isNull()
-        batch = batch.persist()
-        batch.filter(bad).write.mode("overwrite").parquet(os.path.join(self.path("late"), f"epoch={epoch}"))
+        seen = Observation()
+        (batch.observe(seen, F.max("ingest_date").alias("newest")).filter(bad)
+         .write.mode("overwrite").parquet(os.path.join(self.path("late"), f"epoch={epoch}")))
         prev, horizon = self._open_windows(epoch)
-        newest = batch.agg(F.max("ingest_date")).collect()[0][0]
+        newest = seen.get["newest"]
         if horizon is not None:
             newest = horizon if newest is None else max(newest, horizon)
         parts = _partials(batch.filter(~bad))
@@ -107,7 +108,6 @@ class FixStream:
         _finish(final).write.mode("overwrite").parquet(os.path.join(self.path("fixes"), f"epoch={epoch}"))
         still.write.mode("overwrite").parquet(os.path.join(folder, "windows"))
         fs.write_text(spark, os.path.join(folder, "_HORIZON"), "" if newest is None else str(newest))
-        batch.unpersist()
 
     def run(self) -> None:
         """Process everything that has landed, then stop."""

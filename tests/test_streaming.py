@@ -8,7 +8,7 @@ from ebbflow.operators.fixes import bucket_pings
 from ebbflow.operators.validation import late_flag
 from ebbflow.sources.tables import PING_SCHEMA
 from ebbflow.streaming.incremental import committed_days, run_incremental
-from ebbflow.streaming.stream_fixes import FixStream, stream_fixes
+from ebbflow.streaming.stream_fixes import FixStream, _merge, _partials, stream_fixes
 
 D = dt.datetime
 
@@ -96,6 +96,12 @@ def test_a_day_split_over_triggers_gives_one_row_per_window(spark, tmp_path):
     assert [r.activity for r in got.collect()] == [2]
 
 
+def test_pings_and_open_windows_are_shuffled_once(spark):
+    pings = _partials(_feed(spark))
+    plan = _merge(pings.unionByName(pings))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_merge_stopped_while_replacing_a_date_loses_nothing(spark, tmp_path):
     pings, folder = _feed(spark), str(tmp_path / "inc")
     days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
