@@ -32,6 +32,11 @@ def test_fix_building_hashes_raw_pings_before_the_shuffle(spark, sf0001):
     assert "ReadSchema: struct<id:bigint,ad_id:string,country_code:string,device_make:string," in text
 
 
+def test_fixes_are_built_in_the_order_they_are_stored_in(spark, sf0001):
+    plan = _plan(bucket_pings(ResilienceRun(spark, sf0001).pings).sortWithinPartitions("date", "ad_id", "ts"))
+    assert plan.count("Exchange ") == 2 and plan.count("Exchange rangepartitioning(date") == 1
+
+
 def test_home_and_panel_steps_stay_in_the_jvm(spark, sf0001):
     run = ResilienceRun(spark, sf0001)
     for df in (run.road_flags, run.nights, run.nightly_homes, run.panel, run.trend, run.regional):
