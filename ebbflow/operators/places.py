@@ -95,7 +95,7 @@ def scaled_fixes(fixes: DataFrame, cohort: DataFrame, study: Study = DEFAULT) ->
 
 _LABELLED = T.StructType([T.StructField("ad_id", T.StringType()), T.StructField("ts", T.TimestampType()),
                           T.StructField("cluster", T.IntegerType()), T.StructField("lon", T.DoubleType()),
-                          T.StructField("lat", T.DoubleType()), T.StructField("date", T.DateType()),
+                          T.StructField("lat", T.DoubleType()), T.StructField("date", T.IntegerType()),
                           T.StructField("hour", T.IntegerType())])
 
 
@@ -104,10 +104,11 @@ def cluster_devices(scaled: DataFrame, eps: float = 0.25) -> DataFrame:
 
     Returns ``ad_id, ts, cluster`` and the position, local date and hour of the
     fix, which the place summaries need, so they are not joined back later.
-    Points are visited in time order.
+    Points are visited in time order.  Dates pass through Python as day numbers, since pandas
+    would make an object of each.
     """
     pts = scaled.filter(F.col("sx").isNotNull() & F.col("sy").isNotNull()) \
-        .select("ad_id", "ts", "sx", "sy", "st", "min_samples", "lon", "lat", "date", "hour")
+        .select("ad_id", "ts", "sx", "sy", "st", "min_samples", "lon", "lat", F.unix_date("date").alias("date"), "hour")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable")
@@ -118,7 +119,7 @@ def cluster_devices(scaled: DataFrame, eps: float = 0.25) -> DataFrame:
                              "lat": pdf["lat"].to_numpy(), "date": pdf["date"].to_numpy(),
                              "hour": pdf["hour"].to_numpy().astype(np.int32)})
 
-    return pts.groupBy("ad_id").applyInPandas(run, _LABELLED)
+    return pts.groupBy("ad_id").applyInPandas(run, _LABELLED).withColumn("date", F.date_from_unix_date("date"))
 
 
 def _hour_bins(hours_counts):

@@ -396,6 +396,13 @@ def test_micro_cluster_ward_recovers_planted_groups(spark, tmp_path):
         assert len({got[f"p{i:02d}{j:02d}"] for j in range(30)}) == 1
 
 
+def test_mean_degrees_is_exact_for_small_and_huge_sums(spark):
+    sums = [(25_500, 1), (-25_500, 1), (51_000, 2), (-29_575_540_499, 1), (10 ** 18, 7), (10 ** 18 + 1, 7), (-4 * 10 ** 18, 10 ** 8), (95_000_000_500 * 3, 3)]
+    df = spark.createDataFrame([(s, n, None) for s, n in sums], "slon long, nlon long, xlon double")
+    got = [r[0] for r in df.select(fixes.mean_degrees("lon")).collect()]
+    assert got == [(1 if s > 0 else -1) * ((2 * abs(s) + 1000 * n) // (2000 * n)) / 1e6 for s, n in sums]
+
+
 def test_bucket_pings_treats_nan_coordinates_as_missing(spark):
     rows = [ping(1, "ab", D(2017, 8, 1, 0, 1), float("nan"), 29.0), ping(2, "ab", D(2017, 8, 1, 0, 2), -95.5, 29.2)]
     got = fixes.bucket_pings(spark.createDataFrame(rows, PING_SCHEMA)).collect()
