@@ -10,7 +10,9 @@ past its date, because later deliveries of acceptable pings cannot reach it.
 Every output of epoch ``e`` is written to folders named after ``e`` and the
 open windows of ``e`` are derived only from those of the previous epoch, so a
 replayed epoch rewrites the same folders: a restart neither loses nor repeats
-rows.
+rows.  The sums of an epoch's windows are written once, finished and open ones in
+folders of their own: the fix table is made from the first, the next epoch reads
+the second.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from ebbflow.operators.validation import late_flag
 from ebbflow.sources import fs
 from ebbflow.sources.tables import FIX_COLUMNS, PING_SCHEMA
 
+# The sums of an epoch's windows, stored in one folder for each value of ``finished``.
+WINDOW_SCHEMA = ("ts timestamp, ad_id string, slon bigint, nlon bigint, xlon double, slat bigint, nlat bigint, xlat double, "
+                 "activity bigint, country string, make string, finished boolean")
+
 
 def _partials(pings: DataFrame) -> DataFrame:
     """Each ping as a window of its own, so that pings and open windows are added up in one aggregation."""
@@ -37,8 +43,9 @@ def _partials(pings: DataFrame) -> DataFrame:
                         F.col("country_code").alias("country"), F.col("device_make").alias("make"))
 
 
-def _merge(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("ts", "ad_id").agg(
+def _merge(parts: DataFrame, *first: str) -> DataFrame:
+    """One row per window; ``first`` are columns that depend on the window only, by which the rows are then ordered."""
+    return parts.groupBy(*first, "ts", "ad_id").agg(
         *[F.sum(c).alias(c) for c in COORDINATE_SUMS],
         F.sum("activity").alias("activity"), F.min("country").alias("country"), F.min("make").alias("make"))
 
@@ -69,16 +76,19 @@ class FixStream:
                     if n.startswith("epoch=") and int(n.split("=")[1]) < before
                     and fs.exists(self.spark, os.path.join(root, n, "_HORIZON"))), default=None)
 
+    def _windows(self, epoch: int) -> DataFrame:
+        return self.spark.read.schema(WINDOW_SCHEMA).parquet(os.path.join(self.path("open"), f"epoch={epoch}", "windows"))
+
     def _open_windows(self, before_epoch: int = 1 << 62):
         """Open windows and feed horizon left by the latest finished epoch before ``before_epoch``."""
         last = self._last_epoch(before_epoch)
         if last is None:
             return None, None
-        folder = os.path.join(self.path("open"), f"epoch={last}")
-        text = fs.read_text(self.spark, os.path.join(folder, "_HORIZON")).strip()
+        text = fs.read_text(self.spark, os.path.join(self.path("open"), f"epoch={last}", "_HORIZON")).strip()
         horizon = dt.date.fromisoformat(text) if text else None
         try:
-            return self.spark.read.parquet(os.path.join(folder, "windows")), horizon
+            # folders of older runs hold open windows only, without the column
+            return self._windows(last).filter("finished is not true").drop("finished"), horizon
         except AnalysisException:
             return None, horizon
 
@@ -96,17 +106,13 @@ class FixStream:
         parts = _partials(batch.filter(~bad))
         if prev is not None:
             parts = parts.unionByName(prev)
+        # pings of the newest day may still come, and they reach back to the cutoff date itself
+        finished = F.lit(False) if newest is None else F.to_date("ts") < F.date_sub(F.lit(newest), self.lateness)
         folder = os.path.join(self.path("open"), f"epoch={epoch}")
-        _merge(parts).write.mode("overwrite").parquet(os.path.join(folder, "all"))
-        merged = spark.read.parquet(os.path.join(folder, "all"))
-        if newest is not None:
-            cutoff = F.date_sub(F.lit(newest), self.lateness)
-            # pings of the newest day may still come, and they reach back to the cutoff date itself
-            final, still = merged.filter(F.to_date("ts") < cutoff), merged.filter(F.to_date("ts") >= cutoff)
-        else:
-            final, still = merged.limit(0), merged
-        _finish(final).write.mode("overwrite").parquet(os.path.join(self.path("fixes"), f"epoch={epoch}"))
-        still.write.mode("overwrite").parquet(os.path.join(folder, "windows"))
+        (_merge(parts.withColumn("finished", finished), "finished")
+         .write.mode("overwrite").partitionBy("finished").parquet(os.path.join(folder, "windows")))
+        (_finish(self._windows(epoch).filter("finished"))
+         .write.mode("overwrite").parquet(os.path.join(self.path("fixes"), f"epoch={epoch}")))
         fs.write_text(spark, os.path.join(folder, "_HORIZON"), "" if newest is None else str(newest))
 
     def run(self) -> None:

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from ebbflow.operators.fixes import bucket_pings
 from ebbflow.operators.validation import late_flag
 from ebbflow.sources.tables import PING_SCHEMA
@@ -102,6 +104,42 @@ def test_pings_and_open_windows_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_each_epoch_stores_its_windows_once(spark, tmp_path):
+    pings, out = _feed(spark), str(tmp_path / "out")
+    FixStream(spark, "", out).process(pings, 0)
+    windows = bucket_pings(pings.filter(~late_flag(2, strict=True))).count()
+    stored = spark.read.option("recursiveFileLookup", True).parquet(os.path.join(out, "open", "epoch=0"))
+    assert stored.count() == windows
+    assert 0 < FixStream(spark, "", out).fixes().count() < windows
+
+
+def test_windows_stored_without_the_finished_column_stay_open(spark, tmp_path):
+    pings, out = _feed(spark), str(tmp_path / "out")
+    days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
+    stream, folder = FixStream(spark, "", out), os.path.join(out, "open", "epoch=0")
+    early = pings.filter(pings.ingest_date == days[0])
+    _merge(_partials(early.filter(early.timestamp.isNotNull()))).write.parquet(os.path.join(folder, "windows"))
+    with open(os.path.join(folder, "_HORIZON"), "w") as f:
+        f.write(str(days[0]))
+    stream.process(pings.filter(pings.ingest_date > days[0]), 1)
+    stream.flush()
+    assert _same(stream.fixes(), bucket_pings(pings.filter(~late_flag(2, strict=True))))
+
+
+def test_odd_pings_count_in_the_stream_as_in_the_batch(spark, tmp_path):
+    pings, out = _feed(spark), str(tmp_path / "out")
+    odd = pings.withColumns({"ad_id": F.when(pings.id % 3 > 0, pings.ad_id), "id": F.when(pings.id % 5 > 0, pings.id),
+                             "latitude": F.when(pings.id % 7 > 0, pings.latitude)})
+    twice = odd.unionAll(odd)
+    undated = twice.withColumn("ingest_date", F.lit(None).cast("date"))
+    stream = FixStream(spark, "", out)
+    for epoch, batch in enumerate((undated.limit(0), undated, twice)):
+        stream.process(batch, epoch)
+    stream.flush()
+    # without an ingestion date it is not known whether a ping is late, and it is left out
+    assert _same(stream.fixes(), bucket_pings(twice.filter(~late_flag(2, strict=True))))
+
+
 def test_a_merge_stopped_while_replacing_a_date_loses_nothing(spark, tmp_path):
     pings, folder = _feed(spark), str(tmp_path / "inc")
     days = sorted(r[0] for r in pings.select("ingest_date").distinct().collect())
