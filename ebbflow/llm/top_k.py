op9_exact_top_k: read the sorted lists for many queries together

Symptom: nearly all the time of the search was Python, about 20 ms for each query in a block of 17,000 vectors.
Evidence: 1610 CPU seconds per GB of input on 51,282 vectors (JVM 172, Python 1424, GC 11); each query copied the block's sorted lists in every round, and scored the candidates it met with integer products, which no fast matrix routine covers.
Fix: the lists are read from both ends, so the order in which candidates are met is found once for a block, and each round is one matrix product for several queries. Reading still stops for a query when no candidate not met can reach its k best. Floats are used only where they hold every product exactly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 178 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8017 -> 460 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 668 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 162 -> 126 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,11 +1,14 @@
 """Exact top-k inner products with Fagin's threshold algorithm.
 
 Candidates are dealt into blocks.  Inside a block every dimension has a list of its
-candidates sorted by value.  For a query the lists are read from their best end
-(the largest values where the query is positive, the smallest where it is
-negative); every candidate met is scored in full.  The values where reading has
+candidates sorted by value.  The lists are read from both ends, further in each
+round, and every candidate met is scored in full.  The values where reading has
 got to bound the score of all candidates not met yet.  When that bound is below
-the k-th best score, the block is done.
+a query's k-th best score, the block is done for this query.
+
+Which candidates a round meets does not depend on the query.  So a block is put into
+the order in which its candidates are met, and a round is one matrix product for
+many queries.
 """
 
 from __future__ import annotations
@@ -18,50 +21,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FOUND = "query_id bigint, vec_id bigint, score bigint"
+#: Scores that a task holds at once.
+SCORES = 1 << 18
+
+
+def exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
+    """Floats, which multiply much faster, where they hold every inner product of these integers exactly."""
+    largest = [max(int(x.max()), -int(x.min())) for x in (vectors, queries)]
+    return np.float64 if vectors.shape[1] * largest[0] * largest[1] < 2 ** 53 else np.int64
 
 
 class SortedLists:
-    """A block of integer vectors with one sorted list for each dimension."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        by_id = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
-
-    def top(self, query: np.ndarray, k: int, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best candidates other than ``skip``; ties go to the smaller id."""
-        n, used = len(self.ids), np.flatnonzero(query)
-        met = np.zeros(n, bool)
-        place, score = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        depth, step = 0, 4 * k
-        while depth < n:
-            until = min(n, depth + step)
-            down = query[used] > 0
-            lists = self.order[used]
-            read = np.concatenate([lists[down, n - until:n - depth].ravel(), lists[~down, depth:until].ravel()])
-            new = np.zeros(n, bool)
-            new[read] = True
-            new &= ~met
-            met |= new
-            fresh = np.flatnonzero(new)
-            place = np.concatenate([place, fresh])
-            score = np.concatenate([score, self.vectors[fresh] @ query])
-            if skip is not None:
-                other = self.ids[place] != skip
-                place, score = place[other], score[other]
-            best = np.lexsort((place, -score))[:k]
-            place, score = place[best], score[best]
-            edge = self.vectors[np.where(down, lists[:, n - until], lists[:, until - 1]), used]
-            if len(score) == k and score[-1] > int(edge @ query[used]) or met.all():
-                break
-            depth, step = until, 2 * step
-        if len(score) < k and not met.all():  # a query of zeros reads no list: all the rest score 0
-            rest = np.flatnonzero(~met)
-            rest = rest[self.ids[rest] != skip][:k] if skip is not None else rest[:k]
-            place, score = np.concatenate([place, rest]), np.concatenate([score, np.zeros(len(rest), np.int64)])
-            best = np.lexsort((place, -score))[:k]
-            place, score = place[best], score[best]
-        return self.ids[place], score
+    """A block of vectors in the order in which reading the sorted list of each dimension meets them.
+
+    The first round reads ``first`` entries from both ends of each list, every other one twice as many as that before.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, first: int):
+        n, size = vectors.shape
+        depths = [min(first, n)]
+        while 2 * depths[-1] < n:
+            depths.append(min(2 * depths[-1] + first, n))
+        depths = np.array(depths)
+        from_end = np.minimum(np.arange(n), np.arange(n)[::-1])
+        round_of = np.searchsorted(depths, from_end, side="right")
+        met = np.full(n, len(depths))
+        self.low, self.high = np.empty((2, len(depths), size), vectors.dtype)
+        for d in range(size):
+            order = np.argsort(vectors[:, d])
+            met[order] = np.minimum(met[order], round_of)
+            self.low[:, d], self.high[:, d] = vectors[order[depths - 1], d], vectors[order[n - depths], d]
+        by_round = np.argsort(met, kind="stable")
+        self.ids, self.vectors = ids[by_round], vectors[by_round]
+        self.ends = np.cumsum(np.bincount(met, minlength=len(depths)))
+
+    def top(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each query its id, repeated, and ids and scores of its k best candidates.
+
+        Candidates with the query's own id are left out; ties go to the smaller id.
+        """
+        n, start, left = len(self.ids), 0, np.arange(len(ids))
+        lowest = -np.inf if queries.dtype == np.float64 else np.iinfo(np.int64).min
+        scores = np.empty((len(ids), n), queries.dtype)
+        for end, low, high in zip(self.ends, self.low, self.high):
+            asked = queries[left]
+            new = asked @ self.vectors[start:end].T
+            new[ids[left, None] == self.ids[start:end]] = lowest
+            scores[left, start:end] = new
+            kth = np.partition(scores[left, :end], end - k, axis=1)[:, end - k] if end >= k else np.full(len(left), lowest)
+            bound = np.maximum(asked, 0) @ high + np.minimum(asked, 0) @ low
+            done = (kth > bound) | (end == n)
+            for i, least in zip(left[done], kth[done]):
+                place = np.flatnonzero(scores[i, :end] >= least)
+                place = place[self.ids[place] != ids[i]]
+                best = place[np.lexsort((self.ids[place], -scores[i, place]))[:k]]
+                yield np.full(len(best), ids[i]), self.ids[best], scores[i, best].astype(np.int64)
+            start, left = end, left[~done]
+            if not len(left):
+                return
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 20_000, query_block: int = 2_000) -> DataFrame:
@@ -94,10 +111,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 20_0
         size = table.column("size")[0].as_py()
         values = np.asarray(table.column("vector").combine_chunks().flatten()).reshape(-1, size)
         ids, asks = np.asarray(table.column("vec_id")), np.asarray(table.column("asks"))
-        lists, found = SortedLists(ids[~asks], values[~asks]), []
-        for q, vector in zip(ids[asks], values[asks]):
-            got, score = lists.top(vector, k, q)
-            found.append((np.full(len(got), q), got, score))
+        found = []
+        if asks.any() and not asks.all():
+            kind = exact_type(values[~asks], values[asks])
+            lists = SortedLists(ids[~asks], values[~asks].astype(kind), 4 * k)
+            some = max(1, SCORES // len(lists.ids))
+            for at in range(0, int(asks.sum()), some):
+                found += lists.top(ids[asks][at:at + some], values[asks][at:at + some].astype(kind), k)
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 

@@ -4,7 +4,7 @@ import numpy as np
 
 from ebbflow.llm.chat_format import format_chats, parse_chats
 from ebbflow.llm.license_scan import full_texts, scan_licenses
-from ebbflow.llm.top_k import top_k
+from ebbflow.llm.top_k import SortedLists, exact_type, top_k
 
 
 def test_chats_come_back_from_their_text(spark):
@@ -37,6 +37,32 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(df.limit(0), df, 3).count() == 0
 
 
+def test_many_queries_read_the_sorted_lists_together():
+    rng = np.random.default_rng(5)
+    near, wide = rng.integers(-1000, 1000, (700, 5)), rng.integers(-2 ** 30, 2 ** 30, (700, 5))
+    long_tail = near * np.where(np.arange(700) % 50, 1, 40)[:, None]  # few candidates are far out, so reading ends early
+    for vectors, kind in ((near, np.float64), (long_tail, np.float64), (wide, np.int64)):
+        ids = rng.permutation(700) // 2  # every id comes twice
+        assert exact_type(vectors, vectors) is kind
+        lists = SortedLists(ids, vectors.astype(kind), 8)
+        found = list(lists.top(ids[:40], vectors[:40].astype(kind), 3))
+        assert len(found) == 40
+        expected = []
+        for i in range(40):
+            scores = vectors @ vectors[i]
+            best = sorted((j for j in range(700) if ids[j] != ids[i]), key=lambda j: (-scores[j], ids[j]))[:3]
+            expected.append((ids[i], [(ids[j], scores[j]) for j in best]))
+        got = [(q[0], list(zip(found_ids, scores))) for q, found_ids, scores in found]
+        assert sorted(got) == sorted(expected)
+
+
+def test_top_k_of_repeated_ids_null_ids_and_few_candidates(spark):
+    rows = [(1, [1, 2]), (1, [3, -1]), (2, [2, 2]), (2, [2, 2]), (None, [9, 9]), (3, [0, 0]), (4, None), (5, [1, None])]
+    df = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = [tuple(r) for r in top_k(df, df.filter("vec_id = 1 or vec_id = 3 or vec_id is null"), 3).collect()]
+    assert sorted(got) == [(1, 1, 2, 6), (1, 2, 2, 6), (1, 3, 2, 4), (3, 1, 1, 0), (3, 2, 1, 0), (3, 3, 2, 0)]
+
+
 def test_licenses_are_inherited_from_the_nearest_folder(spark):
     mit, apache = "Released under the MIT License.", "x\n * Licensed under the Apache License, Version 2.0"
     rows = [(1, "LICENSE", mit), (2, "a/b/c.py", "code"), (3, "a/LICENSE.txt", apache), (4, "a/b/own.py", mit), (5, "z.py", None),
