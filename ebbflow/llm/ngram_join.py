@@ -200,8 +200,10 @@ def ngram_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: f
     # a fixed number of slots, so small enough to broadcast, keeps most texts without a partner out of the shuffle
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)))
     wanted = groups.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
-    members = (texts.join(F.broadcast(wanted), "slot", "left_semi").drop("slot").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-               .join(classes.select(F.col("first").alias("doc_id"), "copies"), "doc_id").join(sizes, "component"))
+    # the narrow tables are joined first, so that texts pass one join only
+    placed = (groups.withColumnRenamed("node", "doc_id").join(classes.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
+              .join(sizes, "component"))
+    members = texts.join(F.broadcast(wanted), "slot", "left_semi").drop("slot").join(placed, "doc_id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["component", "low", "high"]):
