@@ -127,12 +127,16 @@ def pairs_between(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(a, len(b)), np.tile(b, len(a))
 
 
-def likely_links(features: DataFrame, threshold: float, tolerance: float, block: int) -> DataFrame:
+def likely_links(features: DataFrame, threshold: float, tolerance: float, block: int, folder: str) -> DataFrame:
     """Links (a, b) that connect all candidate pairs which the Bayesian test keeps."""
     needed = least_matches(threshold, tolerance)
     shared = features.select("doc_id", F.explode("bands").alias("band"))
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = shared.join(sizes, "band").join(features.select("doc_id", "signature"), "doc_id")
+    grouped = written(shared.join(sizes, "band"), folder, "grouped")
+    # near duplicates share many bands; a group with the same members in several bands is compared in one of them
+    compared = (grouped.groupBy("band", "n").agg(F.min("doc_id").alias("lowest"), F.bit_xor(F.xxhash64("doc_id")).alias("mixed"))
+                .groupBy("n", "lowest", "mixed").agg(F.min("band").alias("band")).select("band"))
+    members = grouped.join(compared, "band", "left_semi").join(features.select("doc_id", "signature"), "doc_id")
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["band", "low", "high"]):
@@ -195,7 +199,7 @@ def ngram_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: f
     classes = written(features.filter("doc_id is not null").groupBy("digest")
                       .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), folder, "classes")
     firsts = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = connected_components(likely_links(firsts, threshold, tolerance, 2 * block), folder, "likely")
+    groups = connected_components(likely_links(firsts, threshold, tolerance, 2 * block, folder), folder, "likely")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     # a fixed number of slots, so small enough to broadcast, keeps most texts without a partner out of the shuffle
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)))

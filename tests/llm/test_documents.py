@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbflow.llm.common import written
 from ebbflow.llm.exact_dedup import exact_duplicates
 from ebbflow.llm.language_id import predict_languages
-from ebbflow.llm.ngram_join import least_matches, ngram_join, shared_counts
+from ebbflow.llm.ngram_join import least_matches, likely_links, ngram_join, shared_counts, text_features
 from ebbflow.llm.packing import pack_documents, sum_of_squares
 from ebbflow.llm.sentencepiece_codec import PieceCoder, decode_ids, encode_texts, piece_table
 from ebbflow.llm.token_ids import ChunkEncoder, tokenizer_file
@@ -181,6 +181,14 @@ def test_sentencepiece_equals_the_library(spark):
     assert [back[i] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_texts_that_share_many_bands_are_compared_once(spark, tmp_path):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[::-1]), " ".join(words[::-1][:-1]), "one more text", None]
+    features = written(text_features(docs(spark, texts), 5), str(tmp_path), "features")
+    links = likely_links(features, 0.8, 1e-6, 512, str(tmp_path)).collect()
+    assert sorted(sorted(link) for link in links) == [[0, 1], [2, 3]]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, ngram_join, pack_documents, lambda d: predict_languages(d, d),
                                       lambda d: score_toxicity(d, d, d.selectExpr("doc_id", "0 as toxic")),
                                       lambda d: encode_texts(d, piece_table(d.sparkSession))])
